@@ -94,7 +94,9 @@ def connected_components(
     for _ in range(max_rounds):
         if is_star_forest(current):
             break
-        current = checkpointed(small_star(large_star(current)))
+        # Each step starts from checkpointed edges, which keeps every plan
+        # shallow and bounds the work a lost executor can cost.
+        current = checkpointed(small_star(checkpointed(large_star(current))))
     else:
         if not is_star_forest(current):
             raise ConvergenceError(f"components did not converge in {max_rounds} rounds")

@@ -17,7 +17,6 @@ from pyspark.sql.streaming import StreamingQuery
 from adlens.operators.funnel import funnel_by_city
 from adlens.operators.regions import region_counts_raw
 from adlens.schema import LOG_SCHEMA
-from adlens.tables import fill_log_nulls
 
 
 def _replace_report(table_path: str) -> Callable[[DataFrame, int], None]:
@@ -52,7 +51,7 @@ def start_city_funnel_stream(
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    log = fill_log_nulls(reader.parquet(source))
+    log = reader.parquet(source)
     return _start(funnel_by_city(log), table_path, checkpoint_path, available_now, "city_funnel_stream")
 
 

@@ -1,8 +1,10 @@
 """Loading the named input tables of a data folder.
 
 A data folder holds one Parquet table per name (``<folder>/<name>.parquet``).
-The ad log is read with null fields as ``''`` or 0, the values that ingest
-itself writes for missing text and bad numbers.
+Operators read a null log field as ``''`` or 0, the values that ingest itself
+writes for missing text and bad numbers; they do so inside their own
+expressions rather than through a projection that renames all 85 columns,
+which keeps filters on the raw columns and query planning cheap.
 """
 
 from __future__ import annotations
@@ -30,4 +32,4 @@ def fill_log_nulls(log: DataFrame) -> DataFrame:
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed ad log of a data folder."""
-    return fill_log_nulls(read_table(spark, data_dir, "adlog"))
+    return read_table(spark, data_dir, "adlog")
