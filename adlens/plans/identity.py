@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from adlens.operators import identity, profiles
 from adlens.operators.graph import connected_components as long_components
 from adlens.plans import inputs
+from adlens.plans.sql_parts import ALL_IDS_SQL, HAS_ID_SQL
+from adlens.plans.tagging import row_tags_sql
 from adlens.settings import checkpointed, output_dir
 from adlens.sources.store import write_day_snapshot
 from adlens.tables import read_table
@@ -91,3 +93,103 @@ def graph_component_members(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("component")
         .agg(F.array_sort(F.collect_list(F.struct("id", "name", "age"))).alias("members"))
     )
+
+
+# Reference SQL (DuckDB, tables as views) stating what each job returns.
+
+IDENTITY_ROWS_CTE = f"""
+id_rows AS (SELECT sessionid, {ALL_IDS_SQL} AS ids FROM adlog WHERE {HAS_ID_SQL})"""
+
+IDENTITY_EDGES_SQL = f"""
+WITH {IDENTITY_ROWS_CTE}
+SELECT DISTINCT ids[1] AS src, unnest(ids) AS dst FROM id_rows"""
+
+IDENTITY_VERTICES_SQL = f"""
+WITH {IDENTITY_ROWS_CTE}
+SELECT sessionid, (i - 1)::INTEGER AS pos, ids[i] AS id, i = 1 AS is_first
+FROM id_rows, range(1, len(ids) + 1) r(i)"""
+
+
+def components_cte(edges_sql: str) -> str:
+    """CTEs ending in ``components(id, component)``: smallest reachable vertex by label propagation."""
+    return f"""
+graph_edges_in AS ({edges_sql}),
+undirected AS (SELECT src AS a, dst AS b FROM graph_edges_in UNION SELECT dst, src FROM graph_edges_in),
+components(id, component) USING KEY (id) AS (
+  SELECT a, a FROM undirected GROUP BY a
+  UNION
+  SELECT u.b, min(c.component) FROM components c JOIN undirected u ON c.id = u.a
+  GROUP BY u.b
+  HAVING min(c.component) < (SELECT r.component FROM recurring.components r WHERE r.id = u.b)
+)"""
+
+
+_IDENTITY_COMPONENTS_CTE = f"""{IDENTITY_ROWS_CTE},
+{components_cte('SELECT DISTINCT ids[1] AS src, unnest(ids) AS dst FROM id_rows')}"""
+
+CONNECTED_COMPONENTS_SQL = f"""
+WITH RECURSIVE {_IDENTITY_COMPONENTS_CTE}
+SELECT id, component FROM components"""
+
+ATTACH_COMPONENT_SQL = f"""
+WITH RECURSIVE {_IDENTITY_COMPONENTS_CTE}
+SELECT v.sessionid, (v.i - 1)::INTEGER AS pos, v.ids[v.i] AS id, v.i = 1 AS is_first, c.component
+FROM (SELECT sessionid, ids, i FROM id_rows, range(1, len(ids) + 1) r(i)) v
+JOIN components c ON c.id = v.ids[v.i]"""
+
+COMPONENT_MEMBERS_SQL = f"""
+WITH RECURSIVE {_IDENTITY_COMPONENTS_CTE}
+SELECT component AS user_key, list_sort(list(id)) AS members, count(*)::BIGINT AS size
+FROM components GROUP BY component"""
+
+COMPONENT_SIZES_SQL = f"""
+WITH RECURSIVE {_IDENTITY_COMPONENTS_CTE},
+sizes AS (SELECT component, count(*)::BIGINT AS size FROM components GROUP BY component)
+SELECT size, count(*)::BIGINT AS components, (size * count(*))::BIGINT AS ids FROM sizes GROUP BY size"""
+
+_UNIFIED_CTE = f"""{_IDENTITY_COMPONENTS_CTE},
+{row_tags_sql(key='first_id', where=HAS_ID_SQL, extra_cols=f'({ALL_IDS_SQL}) AS row_ids, ({ALL_IDS_SQL})[1] AS first_id')},
+id_tags AS (SELECT first_id AS key, unnest(row_ids) AS tag, 0 AS weight FROM tagged_rows),
+every_tag AS (SELECT * FROM all_tags UNION ALL SELECT * FROM id_tags),
+unified AS (
+  SELECT c.component AS user_key, t.tag, count(*)::BIGINT AS cnt
+  FROM every_tag t JOIN components c ON c.id = t.key GROUP BY 1, 2
+)"""
+
+UNIFIED_PROFILES_SQL = f"""
+WITH RECURSIVE {_UNIFIED_CTE}
+SELECT user_key, tag, cnt FROM unified"""
+
+FORMATTED_PROFILES_SQL = f"""
+WITH RECURSIVE {_UNIFIED_CTE}
+SELECT user_key, string_agg(tag || ':' || CAST(cnt AS VARCHAR), ',' ORDER BY tag) AS tags
+FROM unified GROUP BY user_key"""
+
+TAG_REACH_SQL = f"""
+WITH RECURSIVE {_UNIFIED_CTE}
+SELECT tag, count(*)::BIGINT AS users, sum(cnt)::BIGINT AS occurrences FROM unified GROUP BY tag"""
+
+PROFILE_SNAPSHOT_SQL = f"""
+WITH RECURSIVE {_UNIFIED_CTE},
+new_cells AS (
+  SELECT user_key, DATE '{SNAPSHOT_DAY}' AS day,
+         string_agg(tag || ':' || CAST(cnt AS VARCHAR), ',' ORDER BY tag) AS tags
+  FROM unified GROUP BY user_key
+)
+SELECT user_key, day, tags FROM new_cells
+UNION ALL
+SELECT user_key, day, tags FROM profile_store s
+WHERE NOT (s.day = DATE '{SNAPSHOT_DAY}' AND s.user_key IN (SELECT user_key FROM new_cells))"""
+
+_GRAPH_COMPONENTS_CTE = components_cte(
+    "SELECT src, dst FROM graph_edges UNION ALL SELECT id, id FROM graph_vertices"
+)
+
+GRAPH_COMPONENTS_SQL = f"""
+WITH RECURSIVE {_GRAPH_COMPONENTS_CTE}
+SELECT id, component FROM components"""
+
+GRAPH_COMPONENT_MEMBERS_SQL = f"""
+WITH RECURSIVE {_GRAPH_COMPONENTS_CTE}
+SELECT c.component, list({{'id': v.id, 'name': v.name, 'age': v.age}} ORDER BY v.id) AS members
+FROM graph_vertices v JOIN components c ON c.id = v.id GROUP BY c.component"""

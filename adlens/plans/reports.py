@@ -17,6 +17,7 @@ from adlens.functions.funnel import measure_sums
 from adlens.operators import funnel as fn
 from adlens.operators.regions import region_counts, region_counts_raw, region_ranking
 from adlens.plans import inputs
+from adlens.plans.sql_parts import DICTIONARY_CTE, FILLED_APPNAME_SQL, FUNNEL_MEASURES_SQL, MEASURE_NAMES_SQL
 from adlens.settings import checkpointed, output_dir
 from adlens.sources.files import read_partitioned_json, write_partitioned_json, write_report_json
 from adlens.sources.jdbc import DERBY_PROPERTIES, embedded_derby_url, scan_jdbc, write_report_jdbc
@@ -160,3 +161,81 @@ def report_table_readback(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("cityname").cast("string").alias("cityname"),
     )
 
+
+
+# Reference SQL (DuckDB, tables as views) stating what each report returns.
+
+CITY_FUNNEL_SQL = f"""
+SELECT coalesce(provincename, '') AS provincename, coalesce(cityname, '') AS cityname, {FUNNEL_MEASURES_SQL}
+FROM adlog GROUP BY 1, 2"""
+
+PROVINCE_FUNNEL_SQL = f"""
+SELECT coalesce(provincename, '') AS provincename, {FUNNEL_MEASURES_SQL}
+FROM adlog GROUP BY 1"""
+
+REGION_ROLLUP_FUNNEL_SQL = f"""
+WITH city AS ({CITY_FUNNEL_SQL})
+SELECT 'city' AS level, provincename, cityname, {MEASURE_NAMES_SQL} FROM city
+UNION ALL
+SELECT 'province', provincename, NULL, sum(raw_requests)::BIGINT, sum(valid_requests)::BIGINT,
+       sum(ad_requests)::BIGINT, sum(impressions)::BIGINT, sum(clicks)::BIGINT, sum(bids)::BIGINT,
+       sum(wins)::BIGINT, sum(win_spend)::DOUBLE, sum(ad_payment)::DOUBLE
+FROM city GROUP BY provincename
+UNION ALL
+SELECT 'all', NULL, NULL, sum(raw_requests)::BIGINT, sum(valid_requests)::BIGINT,
+       sum(ad_requests)::BIGINT, sum(impressions)::BIGINT, sum(clicks)::BIGINT, sum(bids)::BIGINT,
+       sum(wins)::BIGINT, sum(win_spend)::DOUBLE, sum(ad_payment)::DOUBLE
+FROM city"""
+
+CARRIER_FUNNEL_SQL = f"""
+SELECT coalesce(ispname, '') AS ispname, {FUNNEL_MEASURES_SQL} FROM adlog GROUP BY 1"""
+
+NETWORK_FUNNEL_SQL = f"""
+SELECT coalesce(networkmannername, '') AS networkmannername, {FUNNEL_MEASURES_SQL} FROM adlog GROUP BY 1"""
+
+DEVICE_LABEL_SQL = "CASE coalesce(devicetype, 0) WHEN 1 THEN '手机' WHEN 2 THEN '平板' ELSE '其他' END"
+OS_LABEL_SQL = "CASE coalesce(client, 0) WHEN 1 THEN 'android' WHEN 2 THEN 'ios' WHEN 3 THEN 'wp' ELSE '其他' END"
+
+DEVICE_FUNNEL_SQL = f"""
+SELECT {DEVICE_LABEL_SQL} AS device, {FUNNEL_MEASURES_SQL} FROM adlog GROUP BY 1"""
+
+OS_FUNNEL_SQL = f"""
+SELECT {OS_LABEL_SQL} AS os, {FUNNEL_MEASURES_SQL} FROM adlog GROUP BY 1"""
+
+APPID_FUNNEL_SQL = f"""
+SELECT coalesce(appid, '') AS appid, {FUNNEL_MEASURES_SQL} FROM adlog GROUP BY 1"""
+
+CHANNEL_FUNNEL_SQL = f"""
+SELECT coalesce(adplatformproviderid, 0) AS adplatformproviderid, {FUNNEL_MEASURES_SQL} FROM adlog GROUP BY 1"""
+
+APP_FUNNEL_SQL = f"""
+WITH {DICTIONARY_CTE},
+filled AS (
+  SELECT l.* REPLACE ({FILLED_APPNAME_SQL} AS appname)
+  FROM adlog l LEFT JOIN dictionary d ON coalesce(l.appid, '') = d.appid
+)
+SELECT appname, {FUNNEL_MEASURES_SQL} FROM filled GROUP BY 1"""
+
+ALL_FUNNELS_SQL = f"""
+WITH {DICTIONARY_CTE},
+filled AS (
+  SELECT l.* REPLACE ({FILLED_APPNAME_SQL} AS appname)
+  FROM adlog l LEFT JOIN dictionary d ON coalesce(l.appid, '') = d.appid
+)
+SELECT 'city' AS dimension, coalesce(provincename, '') AS key, coalesce(cityname, '') AS subkey,
+       {FUNNEL_MEASURES_SQL} FROM filled GROUP BY 1, 2, 3
+UNION ALL SELECT 'carrier', coalesce(ispname, ''), NULL, {FUNNEL_MEASURES_SQL} FROM filled GROUP BY 1, 2, 3
+UNION ALL SELECT 'network', coalesce(networkmannername, ''), NULL, {FUNNEL_MEASURES_SQL}
+  FROM filled GROUP BY 1, 2, 3
+UNION ALL SELECT 'device', {DEVICE_LABEL_SQL}, NULL, {FUNNEL_MEASURES_SQL} FROM filled GROUP BY 1, 2, 3
+UNION ALL SELECT 'os', {OS_LABEL_SQL}, NULL, {FUNNEL_MEASURES_SQL} FROM filled GROUP BY 1, 2, 3
+UNION ALL SELECT 'app', appname, NULL, {FUNNEL_MEASURES_SQL} FROM filled GROUP BY 1, 2, 3"""
+
+REGION_COUNTS_SQL = """
+SELECT count(*)::BIGINT AS ct, coalesce(provincename, '') AS provincename, coalesce(cityname, '') AS cityname
+FROM adlog GROUP BY 2, 3 ORDER BY ct DESC, provincename, cityname"""
+
+RAW_REGION_COUNTS_SQL = """
+WITH fields AS (SELECT string_split(coalesce(line, ''), ',') AS f FROM adlog_text)
+SELECT count(*)::BIGINT AS ct, f[25] AS provincename, f[26] AS cityname
+FROM fields WHERE len(f) >= 85 GROUP BY 2, 3"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adlens.plans.reports import CITY_FUNNEL_SQL, RAW_REGION_COUNTS_SQL
 from adlens.settings import output_dir
 from adlens.streaming.reports import run_to_completion, start_city_funnel_stream, start_region_counts_stream
 from adlens.tables import table_path
@@ -33,3 +34,9 @@ def region_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     run_to_completion(query)
     return spark.read.parquet(f"{base}/report")
+
+
+# Reference SQL (DuckDB, tables as views): once every file is processed the
+# streamed reports equal their batch counterparts.
+CITY_FUNNEL_STREAM_SQL = CITY_FUNNEL_SQL
+REGION_COUNTS_STREAM_SQL = RAW_REGION_COUNTS_SQL

@@ -11,6 +11,16 @@ from adlens.functions.ids import primary_user_id as primary_id_column
 from adlens.operators import profiles, tags
 from adlens.operators.apps import fill_app_name
 from adlens.plans import inputs
+from adlens.plans.sql_parts import (
+    ALL_IDS_SQL,
+    CELL_AREAS_CTE,
+    CELLS_OF_LOG_CTE,
+    DICTIONARY_CTE,
+    FILLED_APPNAME_SQL,
+    HAS_ID_SQL,
+    PRIMARY_ID_SQL,
+    blank_sql,
+)
 from adlens.settings import checkpointed, output_dir
 from adlens.sources.files import write_profiles_text
 
@@ -91,3 +101,122 @@ def approx_tag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_users_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.approx_users_by_city(inputs.log(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables as views) stating what each job returns.
+
+_SLOT_CODE_SQL = (
+    "CASE WHEN adspacetype < 10 THEN 'LC0' || CAST(adspacetype AS VARCHAR) "
+    "ELSE 'LC' || CAST(adspacetype AS VARCHAR) END"
+)
+_UTF16_LENGTH_SQL = "(length(k) + length(regexp_replace(k, '[^\\x{{10000}}-\\x{{10FFFF}}]', '', 'g')))"
+
+
+def _family_sql(key: str, literal: bool = False) -> dict[str, str]:
+    """SELECT statements per tag family over ``tagged_rows``, each giving (key, tag, weight)."""
+    if literal:
+        slot = (
+            f"SELECT {key} AS key, 'LC0' || CAST(adspacetype AS VARCHAR) AS tag, 1 AS weight FROM tagged_rows "
+            f"WHERE coalesce(adspacetype, 0) BETWEEN 1 AND 9\n"
+            f"UNION ALL SELECT {key}, 'LN' || coalesce(adspacetypename, ''), 1 FROM tagged_rows "
+            f"WHERE {blank_sql('adspacetypename')}"
+        )
+        app = (
+            f"SELECT {key} AS key, 'APP ' || CASE WHEN coalesce(appname, '') IN ('', ' ') THEN "
+            f"(CASE WHEN coalesce(appid, '') = '-1' AND EXISTS (SELECT 1 FROM dictionary WHERE appid = '-1') "
+            f"THEN '0' ELSE 'null' END) ELSE coalesce(appname, '') END AS tag, 1 AS weight FROM tagged_rows"
+        )
+        stop_filter = ""
+    else:
+        slot = (
+            f"SELECT {key} AS key, {_SLOT_CODE_SQL} AS tag, 1 AS weight FROM tagged_rows "
+            f"WHERE coalesce(adspacetype, 0) >= 1\n"
+            f"UNION ALL SELECT {key}, 'LN' || coalesce(adspacetypename, ''), 1 FROM tagged_rows "
+            f"WHERE NOT {blank_sql('adspacetypename')}"
+        )
+        app = f"SELECT {key} AS key, 'APP ' || filled_appname AS tag, 1 AS weight FROM tagged_rows"
+        stop_filter = " AND k NOT IN (SELECT word FROM stop_words)"
+    return {
+        "slot": slot,
+        "app": app,
+        "channel": (
+            f"SELECT {key} AS key, 'CN' || CAST(coalesce(adplatformproviderid, 0) AS VARCHAR) AS tag, 1 AS weight "
+            f"FROM tagged_rows"
+        ),
+        "device": (
+            f"SELECT {key} AS key, CASE coalesce(client, 0) WHEN 1 THEN 'D00010001' WHEN 2 THEN 'D00010002' "
+            f"WHEN 3 THEN 'D00010003' ELSE 'D00010004' END AS tag, 1 AS weight FROM tagged_rows\n"
+            f"UNION ALL SELECT {key}, CASE coalesce(networkmannername, '') WHEN 'Wifi' THEN 'D00020001' "
+            f"WHEN '4G' THEN 'D00020002' WHEN '3G' THEN 'D00020003' WHEN '2G' THEN 'D00020004' "
+            f"ELSE 'D00020005' END, 1 FROM tagged_rows\n"
+            f"UNION ALL SELECT {key}, CASE coalesce(ispname, '') WHEN '移动' THEN 'D00030001' "
+            f"WHEN '联通' THEN 'D00030002' WHEN '电信' THEN 'D00030003' ELSE 'D00030004' END, 1 FROM tagged_rows"
+        ),
+        "keywords": (
+            f"SELECT key, 'K' || k AS tag, 1 AS weight FROM ("
+            f"SELECT {key} AS key, unnest(string_split(coalesce(keywords, ''), '|')) AS k FROM tagged_rows) "
+            f"WHERE {_UTF16_LENGTH_SQL.format()} BETWEEN 3 AND 8{stop_filter}"
+        ),
+        "region": (
+            f"SELECT {key} AS key, 'ZP' || coalesce(provincename, '') AS tag, 1 AS weight FROM tagged_rows\n"
+            f"UNION ALL SELECT {key}, 'ZC' || coalesce(cityname, ''), 1 FROM tagged_rows"
+        ),
+        "area": (
+            f"SELECT {key} AS key, '未知区域' AS tag, 0 AS weight FROM tagged_rows WHERE cell IS NULL\n"
+            f"UNION ALL SELECT key, a, 1 FROM (SELECT {key} AS key, unnest(cell_area_list) AS a FROM tagged_rows "
+            f"WHERE cell IS NOT NULL AND len(coalesce(cell_area_list, [])) > 0)\n"
+            f"UNION ALL SELECT {key}, '没有商业圈', 0 FROM tagged_rows "
+            f"WHERE cell IS NOT NULL AND len(coalesce(cell_area_list, [])) = 0"
+        ),
+    }
+
+
+def tagged_rows_cte(where: str = "TRUE", extra_cols: str = "") -> str:
+    """CTEs ending in ``tagged_rows``: log rows with filled app name and cell areas."""
+    extra = f", {extra_cols}" if extra_cols else ""
+    return f"""{DICTIONARY_CTE}, {CELLS_OF_LOG_CTE}, {CELL_AREAS_CTE},
+tagged_rows AS (
+  SELECT l.*, {FILLED_APPNAME_SQL} AS filled_appname, c.areas AS cell_area_list{extra}
+  FROM log_cells l
+  LEFT JOIN dictionary d ON coalesce(l.appid, '') = d.appid
+  LEFT JOIN cell_areas c ON l.cell = c.geohash
+  WHERE {where}
+)"""
+
+
+def row_tags_sql(key: str = "sessionid", where: str = "TRUE", literal: bool = False, extra_cols: str = "") -> str:
+    """``WITH`` body ending in ``all_tags(key, tag, weight)`` over the chosen rows."""
+    families = _family_sql(key, literal)
+    union = "\nUNION ALL\n".join(f"SELECT * FROM ({sql})" for sql in families.values())
+    return f"{tagged_rows_cte(where, extra_cols)},\nall_tags AS (\n{union}\n)"
+
+
+def _single_family_sql(name: str) -> str:
+    return f"WITH {tagged_rows_cte()}\nSELECT key AS sessionid, tag, weight FROM ({_family_sql('sessionid')[name]})"
+
+
+AD_SLOT_TAGS_SQL = _single_family_sql("slot")
+APP_TAGS_SQL = _single_family_sql("app")
+CHANNEL_TAGS_SQL = _single_family_sql("channel")
+DEVICE_TAGS_SQL = _single_family_sql("device")
+KEYWORD_TAGS_SQL = _single_family_sql("keywords")
+REGION_TAGS_SQL = _single_family_sql("region")
+
+ROW_TAGS_SQL = f"WITH {row_tags_sql()}\nSELECT key AS sessionid, tag, weight FROM all_tags"
+
+LITERAL_ROW_TAGS_SQL = f"WITH {row_tags_sql(literal=True)}\nSELECT key AS sessionid, tag, weight FROM all_tags"
+
+PRIMARY_USER_ID_SQL = f"SELECT sessionid, {PRIMARY_ID_SQL} AS user_id FROM adlog WHERE {HAS_ID_SQL}"
+
+ALL_USER_IDS_SQL = f"SELECT sessionid, {ALL_IDS_SQL} AS ids FROM adlog WHERE {HAS_ID_SQL}"
+
+USER_PROFILES_SQL = f"""
+WITH {row_tags_sql(key='user_key', where=f'({HAS_ID_SQL}) AND {PRIMARY_ID_SQL} IS NOT NULL',
+                   extra_cols=f'{PRIMARY_ID_SQL} AS user_key')}
+SELECT key AS user_key, tag, count(*)::BIGINT AS cnt FROM all_tags GROUP BY 1, 2"""
+
+DEVICE_PROFILE_LINES_SQL = f"""
+WITH profile AS ({USER_PROFILES_SQL})
+SELECT user_key, '(' || user_key || ',List(' ||
+       string_agg('(' || tag || ',' || CAST(cnt AS VARCHAR) || ')', ', ' ORDER BY tag) || '))' AS line
+FROM profile GROUP BY user_key"""

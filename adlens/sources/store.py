@@ -36,6 +36,7 @@ def _staging(path: str) -> str:
 
 
 def _complete(spark: SparkSession, path: str) -> bool:
+    # Only plain (non-partition-overwrite) writes leave a success marker; staging copies are such writes.
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
@@ -56,7 +57,7 @@ def _copy(spark: SparkSession, src: str, dst: str, partition_cols: list[str] | N
 
 def read_table_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     recover(spark, path)
-    return spark.read.parquet(path) if _complete(spark, path) else None
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def replace_table(
@@ -115,12 +116,11 @@ def write_day_snapshot(
     Returns the whole store after the write.
     """
     recover(spark, path, [day_col])
-    if not _complete(spark, path):
-        if seed is not None:
-            replace_table(seed, path, [day_col])
+    if not path_exists(spark, path) and seed is not None:
+        replace_table(seed, path, [day_col])
     new = cells.withColumn(day_col, F.lit(day).cast("date"))
     cols = new.columns
-    if _complete(spark, path):
+    if path_exists(spark, path):
         stored_day = spark.read.parquet(path).where(F.col(day_col) == F.lit(day).cast("date")).select(*cols)
         merged = merge_by_key(stored_day, new, [key])
     else:
