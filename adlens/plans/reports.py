@@ -7,6 +7,7 @@ scanned a single time even though the rows are both stored and returned.
 
 from __future__ import annotations
 
+import sys
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,7 +68,10 @@ def city_funnel_report(spark: SparkSession, data_dir: str, show_rollup: bool = T
     """
     rows = store_report(spark, fn.funnel_by_city(inputs.log(spark, data_dir)), CITY_TABLE)
     if show_rollup:
-        rows.groupBy("provincename").agg(*measure_sums()).orderBy("provincename").show(truncate=False)
+        # One row per province: a bounded summary of the stored city rows, shown on stderr.
+        rollup = rows.groupBy("provincename").agg(*measure_sums()).orderBy("provincename").collect()
+        lines = ["\t".join(str(v) for v in row) for row in rollup]
+        print("province roll-up\n" + "\n".join(lines), file=sys.stderr)
     return rows
 
 
