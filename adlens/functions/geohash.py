@@ -29,28 +29,42 @@ def _scaled(value: Column, low: float, span: float, bits: int) -> Column:
     return F.least(F.greatest(raw, F.lit(0)), F.lit(top)).cast("long")
 
 
-def geohash(lat: Column, lon: Column, precision: int = 8) -> Column:
-    """Standard base-32 geohash of ``(lat, lon)`` with ``precision`` characters."""
+def _bit_widths(precision: int) -> tuple[int, int]:
     total = 5 * precision
-    lon_bits = (total + 1) // 2
-    lat_bits = total // 2
-    x = _scaled(lon, -180.0, 360.0, lon_bits)
-    y = _scaled(lat, -90.0, 180.0, lat_bits)
+    return (total + 1) // 2, total // 2
+
+
+def cell_indices(lat: Column, lon: Column, precision: int = 8) -> tuple[Column, Column]:
+    """Integer cell indices ``(x, y)``: longitude and latitude scaled to the cell grid."""
+    lon_bits, lat_bits = _bit_widths(precision)
+    return _scaled(lon, -180.0, 360.0, lon_bits), _scaled(lat, -90.0, 180.0, lat_bits)
+
+
+def geohash_of_indices(x: Column, y: Column, precision: int = 8) -> Column:
+    """Base-32 geohash text of cell indices from :func:`cell_indices`.
+
+    ``x`` and ``y`` are read many times, so pass plain column references to
+    values computed in an earlier projection.
+    """
+    lon_bits, lat_bits = _bit_widths(precision)
     chars = []
     for c in range(precision):
         value = F.lit(0).cast("long")
         for i in range(5):
             k = 5 * c + i  # position in the interleaved bit string, 0 = most significant
-            if k % 2 == 0:
-                src, width, j = x, lon_bits, k // 2
-            else:
-                src, width, j = y, lat_bits, k // 2
-            bit = F.shiftright(src, width - 1 - j).bitwiseAND(F.lit(1))
+            src, width = (x, lon_bits) if k % 2 == 0 else (y, lat_bits)
+            bit = F.shiftright(src, width - 1 - k // 2).bitwiseAND(F.lit(1))
             value = value + F.shiftleft(bit, 4 - i)
         chars.append(F.substring(F.lit(BASE32), (value + 1).cast("int"), 1))
     return F.concat(*chars)
 
 
+def geohash(lat: Column, lon: Column, precision: int = 8) -> Column:
+    """Standard base-32 geohash of ``(lat, lon)`` with ``precision`` characters."""
+    x, y = cell_indices(lat, lon, precision)
+    return geohash_of_indices(x, y, precision)
+
+
 def parsed_coordinates(long_col: Column, lat_col: Column) -> tuple[Column, Column]:
     """Longitude and latitude strings read as lenient doubles."""
     return lenient_double(long_col), lenient_double(lat_col)

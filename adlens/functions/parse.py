@@ -24,10 +24,11 @@ def lenient_double(col: Column) -> Column:
     Only the spellings ``NaN`` and ``Infinity`` (with an optional sign) name
     special values; ``inf`` or ``nan`` in other cases are unparsable and give 0.0.
     """
-    stripped = F.regexp_replace(col, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
-    foreign_special = F.lower(stripped).rlike(r"^[+-]?(inf|infinity|nan)$") & ~stripped.rlike(
-        r"^[+-]?(NaN|Infinity)$"
+    pad = r"[\x00-\x20]*"
+    foreign_special = col.rlike(rf"(?i)^{pad}[+-]?(inf|infinity|nan){pad}$") & ~col.rlike(
+        rf"^{pad}[+-]?(NaN|Infinity){pad}$"
     )
+    stripped = F.regexp_replace(col, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
     return F.when(foreign_special, F.lit(0.0)).otherwise(
         F.coalesce(stripped.try_cast("double"), F.lit(0.0))
     )

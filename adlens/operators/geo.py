@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.functions.geohash import geohash, in_service_area, parsed_coordinates
+from adlens.functions.geohash import cell_indices, geohash_of_indices, in_service_area, parsed_coordinates
 from adlens.settings import is_small
 from adlens.sources.geocoder import extract_business_areas
 
@@ -21,18 +21,23 @@ UNKNOWN_REGION = "未知区域"
 NO_BUSINESS_AREA = "没有商业圈"
 
 
-def cell_of(long_col: Column, lat_col: Column, precision: int = CELL_PRECISION) -> Column:
-    """The geohash cell of a logged position, null outside the service area."""
-    lon, lat = parsed_coordinates(long_col, lat_col)
-    return F.when(in_service_area(lon, lat), geohash(lat, lon, precision))
-
-
 def with_geo_cell(log: DataFrame, precision: int = CELL_PRECISION) -> DataFrame:
-    """Add ``geohash``: the row's cell, or null when the row is out of area."""
-    return log.withColumn(
-        "geohash",
-        cell_of(F.coalesce(F.col("long"), F.lit("")), F.coalesce(F.col("lat"), F.lit("")), precision),
+    """Add ``geohash``: the row's cell, or null when the row is out of area.
+
+    Coordinates are parsed once and scaled once, each in its own projection,
+    so the forty bit extractions of the cell text read plain columns.
+    """
+    lon, lat = parsed_coordinates(
+        F.coalesce(F.col("long"), F.lit("")), F.coalesce(F.col("lat"), F.lit(""))
+    )
+    located = log.withColumn("_lon", lon).withColumn("_lat", lat)
+    x, y = cell_indices(F.col("_lat"), F.col("_lon"), precision)
+    indexed = located.withColumn("_gx", x).withColumn("_gy", y)
+    cell = F.when(
+        in_service_area(F.col("_lon"), F.col("_lat")),
+        geohash_of_indices(F.col("_gx"), F.col("_gy"), precision),
     )
+    return indexed.withColumn("geohash", cell).drop("_lon", "_lat", "_gx", "_gy")
 
 
 def assign_geo_cells(log: DataFrame, precision: int = CELL_PRECISION) -> DataFrame:
