@@ -91,13 +91,13 @@ def connected_components(
     ``max_rounds`` rounds.
     """
     current = checkpointed(_normalized(edges, src, dst))
+    # A round on a star forest returns it unchanged, so the first check can wait a round.
     for _ in range(max_rounds):
+        current = checkpointed(small_star(large_star(current)))
         if is_star_forest(current):
             break
-        current = checkpointed(small_star(large_star(current)))
     else:
-        if not is_star_forest(current):
-            raise ConvergenceError(f"components did not converge in {max_rounds} rounds")
+        raise ConvergenceError(f"components did not converge in {max_rounds} rounds")
 
     ids = edges.select(F.col(src).alias("id")).unionByName(edges.select(F.col(dst).alias("id")))
     if vertices is not None:
@@ -124,8 +124,10 @@ def string_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> D
     """Components of a graph whose vertices are strings: ``(id, component)``.
 
     The component key is the smallest id string (code-point order).  Every
-    vertex must occur in some edge; a vertex alone gives a self-edge.
+    vertex must occur in some edge; a vertex alone gives a self-edge.  The
+    edges are materialised once, so their source is read a single time.
     """
+    edges = checkpointed(edges.select(F.col(src).alias(src), F.col(dst).alias(dst)))
     codes = encode_strings(
         edges.select(F.col(src).alias("id")).unionByName(edges.select(F.col(dst).alias("id")))
     )
