@@ -78,3 +78,21 @@ def scan_dictionary_text(lines: DataFrame, order_col: str = "line_no") -> DataFr
 def unique_pairs(pairs: DataFrame) -> DataFrame:
     """One name per id for pairs that may repeat an id (the greatest name is kept)."""
     return pairs.groupBy("appid").agg(F.max("appname").alias("appname"))
+
+
+
+def read_dictionary_text(spark, path: str) -> DataFrame:
+    """Dictionary text files as ``(line_no, line)``; ``line_no`` orders lines as exported.
+
+    The order key is the file path, the block offset within the file and the
+    row's position, so "last line wins" follows file order even when the
+    export spans several files and blocks.
+    """
+    return spark.read.text(path).select(
+        F.struct(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("pos"),
+        ).alias("line_no"),
+        F.col("value").alias("line"),
+    )

@@ -81,3 +81,8 @@ def extract_pois(replies: DataFrame, keep: list[str] | None = None) -> DataFrame
         .select(*keep, F.from_json("poi_text", _POI).alias("poi"))
         .select(*keep, "poi.name", "poi.businessarea", "poi.type")
     )
+
+
+def read_reply_lines(spark, path: str) -> DataFrame:
+    """Geocoder replies stored one JSON document per line, as ``DataFrame[body]``."""
+    return spark.read.text(path).select(F.col("value").alias("body"))

@@ -33,3 +33,10 @@ def fill_log_nulls(log: DataFrame) -> DataFrame:
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed ad log of a data folder."""
     return read_table(spark, data_dir, "adlog")
+
+
+def scan_log_parquet(spark: SparkSession, path: str, view: str = "logs") -> DataFrame:
+    """Read a typed log stored as Parquet and expose it to SQL as the temporary view ``view``."""
+    log = spark.read.parquet(path)
+    log.createOrReplaceTempView(view)
+    return log

@@ -94,3 +94,17 @@ def test_city_funnel_stream_survives_restarts(spark, out_dir):
     )
     assert diff.count() == 0
     shutil.rmtree(incoming)
+
+
+def test_dictionary_text_round_trip(spark, out_dir):
+    from adlens.sources.dictionary import read_dictionary_text, scan_dictionary_text
+
+    data_dir = os.path.join(data_root(), "sf0.01")
+    path = os.path.join(out_dir, "dictionary_text")
+    pairs = ingest.build_app_dictionary(spark, data_dir, path).collect()
+    back = {r.appid: r.appname for r in scan_dictionary_text(read_dictionary_text(spark, path)).collect()}
+    counts = {}
+    for p in pairs:
+        counts[p.appid] = counts.get(p.appid, 0) + 1
+    plain = [p for p in pairs if counts[p.appid] == 1 and p.appid and p.appname and "," not in p.appname + p.appid]
+    assert plain and all(back[p.appid] == p.appname for p in plain)
