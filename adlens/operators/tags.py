@@ -37,7 +37,6 @@ from adlens.operators.apps import blank_app_name, fill_app_name
 from adlens.operators.geo import area_tags, lookup_business_areas, with_geo_cell
 from adlens.settings import is_small
 
-TAG_FIELDS = ["tag", "weight", "word"]
 KEYWORD_MIN, KEYWORD_MAX = 3, 8
 
 # Device codes by exact value: operating system by client code, network by

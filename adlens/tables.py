@@ -11,8 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.schema import DOUBLE_COLUMNS, INT_COLUMNS, STRING_COLUMNS
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -22,14 +20,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def fill_log_nulls(log: DataFrame) -> DataFrame:
-    """Read null log fields as ingest writes them: ``''`` for text, 0 for numbers."""
-    present = set(log.columns)
-    log = log.na.fill("", [c for c in STRING_COLUMNS if c in present])
-    log = log.na.fill(0, [c for c in INT_COLUMNS if c in present])
-    return log.na.fill(0.0, [c for c in DOUBLE_COLUMNS if c in present])
-
-
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed ad log of a data folder."""
     return read_table(spark, data_dir, "adlog")
