@@ -2,7 +2,7 @@
 
 Jobs that cut lineage or write intermediate tables use the shared folder the
 cluster names in ``spark.checkpoint.dir``.  Report sinks without an explicit
-path go under ``adlens.output.dir`` (default: ``<checkpoint dir>/adlens``).
+path go under ``adlens.output.dir`` (default: ``<checkpoint dir>/adlens-<version>``).
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens import __version__
+
 OUTPUT_DIR_KEY = "adlens.output.dir"
 BROADCAST_ROWS_KEY = "adlens.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -31,7 +33,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 def output_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
     """Folder for a job's sink output, one per job and input location."""
-    base = spark.conf.get(OUTPUT_DIR_KEY, None) or f"{shared_dir(spark)}/adlens"
+    base = spark.conf.get(OUTPUT_DIR_KEY, None) or f"{shared_dir(spark)}/adlens-{__version__}"
     path = f"{base.rstrip('/')}/{job}"
     if source is not None:
         path += "/" + hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
