@@ -37,16 +37,16 @@ def _normalized(edges: DataFrame, src: str, dst: str) -> DataFrame:
 
 
 def large_star(edges: DataFrame) -> DataFrame:
-    """Link every larger neighbour of a vertex to the smallest vertex of its neighbourhood."""
+    """Link every larger neighbour of a vertex to the smallest vertex of its neighbourhood.
+
+    Emits exactly one edge per input edge; repeats are removed by the
+    small-star step that always follows, which saves a shuffle per round.
+    """
     both = edges.select(F.col("lo").alias("u"), F.col("hi").alias("v")).unionByName(
         edges.select(F.col("hi").alias("u"), F.col("lo").alias("v"))
     )
     smallest = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-    return (
-        edges.join(smallest, edges["lo"] == smallest["u"])
-        .select(F.col("hi"), F.col("m").alias("lo"))
-        .distinct()
-    )
+    return edges.join(smallest, edges["lo"] == smallest["u"]).select(F.col("hi"), F.col("m").alias("lo"))
 
 
 def small_star(edges: DataFrame) -> DataFrame:
