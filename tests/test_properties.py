@@ -96,3 +96,41 @@ def test_custom_family_flows_into_both_profile_kinds(spark):
     )
     for profile in (per_device, unified):
         assert profile.where(F.col("tag").startswith("HR")).count() > 0
+
+
+def test_custom_tags_add_exactly_the_hour_family(spark):
+    import re as _re
+
+    from adlens.plans import tagging
+
+    data_dir = os.path.join(data_root(), "sf0.01")
+    with_custom = tagging.custom_tags(spark, data_dir)
+    base = tagging.row_tags(spark, data_dir)
+    extra = with_custom.exceptAll(base).collect()
+    assert with_custom.count() - base.count() == len(extra)
+    log = spark.read.parquet(os.path.join(data_dir, "adlog.parquet")).select("sessionid", "requestdate").collect()
+    expected = []
+    for row in log:
+        m = _re.match(r"^\d{4}-\d{2}-\d{2} (\d{2}):", row.requestdate or "")
+        if m:
+            expected.append((row.sessionid, "HR" + m.group(1), 1))
+    assert sorted(tuple(r) for r in extra) == sorted(expected)
+
+
+def test_app_lookup_against_brute_force(spark, out_dir):
+    from adlens.plans import ingest
+
+    data_dir = os.path.join(data_root(), "sf0.01")
+    stored = {r.appid: r.appname for r in ingest.load_app_lookup(spark, data_dir).collect()}
+    current = {r.appid: r.appname for r in ingest.scan_dictionary_text(spark, data_dir).collect()}
+    catalog: dict[str, set[str]] = {}
+    for line in spark.read.parquet(os.path.join(data_dir, "app_catalog.parquet")).collect():
+        fields = java_split(line.line or "", "\t")
+        if len(fields) >= 5:
+            catalog.setdefault(fields[4], set()).add(fields[1])
+    assert set(stored) == set(current) | set(catalog)
+    for appid, name in stored.items():
+        if appid in catalog:
+            assert name in catalog[appid]
+        else:
+            assert name == current[appid]
