@@ -53,9 +53,13 @@ def business_area_names(regeocode: Column) -> Column:
     elements = F.coalesce(
         regeocode["addressComponent"]["businessAreas"], F.array().cast("array<string>")
     )
+    # Elements come back as compact JSON, where a string-valued name reads
+    # '"name":"'; numbers, lists or objects under "name" are not names.
     names = F.transform(
         elements,
-        lambda e: F.when(_is_object_text(e), F.from_json(e, "name string")["name"]),
+        lambda e: F.when(
+            _is_object_text(e) & e.contains('"name":"'), F.from_json(e, "name string")["name"]
+        ),
     )
     return F.filter(names, lambda n: n.isNotNull() & (n != F.lit("")))
 

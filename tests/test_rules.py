@@ -208,7 +208,7 @@ def test_geocoder_documents(spark):
     # A made-up reply in the geocoder's shape, plus failed and malformed ones.
     body = (
         '{"status": "1", "regeocode": {"addressComponent": {"businessAreas": '
-        '[{"name": "Harbour"}, {"name": "Old Town"}, {"id": 3}, []]}, "pois": '
+        '[{"name": "Harbour"}, {"name": "Old Town"}, {"id": 3}, {"name": 5}, {"name": ""}, []]}, "pois": '
         '[{"name": "Cafe A", "businessarea": "Harbour", "type": "food;cafe"}, '
         '{"name": "Stall B", "businessarea": [], "type": "food;food"}, "odd"]}}'
     )
