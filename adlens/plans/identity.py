@@ -95,7 +95,7 @@ def graph_component_members(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables as views) stating what each job returns.
+# DuckDB statements of what each job returns (input tables registered as views); the tests run them as specifications.
 
 IDENTITY_ROWS_CTE = f"""
 id_rows AS (SELECT sessionid, {ALL_IDS_SQL} AS ids FROM adlog WHERE {HAS_ID_SQL})"""

@@ -167,7 +167,7 @@ def report_table_readback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB, tables as views) stating what each report returns.
+# DuckDB statements of what each report returns (input tables registered as views); the tests run them as specifications.
 
 CITY_FUNNEL_SQL = f"""
 SELECT coalesce(provincename, '') AS provincename, coalesce(cityname, '') AS cityname, {FUNNEL_MEASURES_SQL}

@@ -1,7 +1,7 @@
-"""Shared pieces of the DuckDB reference SQL that states what each report returns.
+"""Shared pieces of the DuckDB statements that specify what each job returns.
 
-The reference statements run over the input tables registered as views under
-their table names.  They are written independently of the Spark operators
+The statements run over the input tables registered as views under their
+table names.  They are written independently of the Spark operators
 and serve as executable specifications in the test suite.
 """
 

@@ -36,7 +36,7 @@ def region_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/report")
 
 
-# Reference SQL (DuckDB, tables as views): once every file is processed the
+# DuckDB statements of the results (input tables registered as views): once every file is processed the
 # streamed reports equal their batch counterparts.
 CITY_FUNNEL_STREAM_SQL = CITY_FUNNEL_SQL
 REGION_COUNTS_STREAM_SQL = RAW_REGION_COUNTS_SQL

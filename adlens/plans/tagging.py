@@ -103,7 +103,7 @@ def approx_users_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.approx_users_by_city(inputs.log(spark, data_dir))
 
 
-# Reference SQL (DuckDB, tables as views) stating what each job returns.
+# DuckDB statements of what each job returns (input tables registered as views); the tests run them as specifications.
 
 _SLOT_CODE_SQL = (
     "CASE WHEN adspacetype < 10 THEN 'LC0' || CAST(adspacetype AS VARCHAR) "
