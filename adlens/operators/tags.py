@@ -165,7 +165,8 @@ def expand_tags(
     if stop_words is None:
         return exploded.drop("word")
     stop = stop_words.select(F.col("word").alias("_stop")).distinct()
-    if is_small(stop):
+    # The size check reads the raw list: de-duplication only shrinks it.
+    if is_small(stop_words):
         kept = exploded.join(F.broadcast(stop), F.col("word") == F.col("_stop"), "left_anti")
     else:
         # Rows that are not keyword tags get keys that match no stop word and
