@@ -56,18 +56,29 @@ def tag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.tag_reach(unified_profiles(spark, data_dir))
 
 
-SNAPSHOT_DAY = "2026-11-07"
+REQUEST_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+
+
+def latest_log_day(log: DataFrame) -> dt.date | None:
+    """The last day the log covers: the date of its latest well-formed request time."""
+    stamp = F.try_to_timestamp(F.col("requestdate"), F.lit(REQUEST_TIME_FORMAT))
+    return log.agg(F.max(F.to_date(stamp)).alias("day")).first()["day"]
 
 
 def unified_profiles_snapshot(
-    spark: SparkSession, data_dir: str, day: str | dt.date = SNAPSHOT_DAY, path: str | None = None
+    spark: SparkSession, data_dir: str, day: str | dt.date | None = None, path: str | None = None
 ) -> DataFrame:
     """Store the day's unified profiles in the per-day profile store and return the store.
 
-    The store lives at ``path`` (partitioned by day); when absent it is
-    created from the folder's ``profile_store`` table.  Only the
-    ``(user, day)`` cells written are replaced.
+    ``day`` defaults to the last day the log covers.  The store lives at
+    ``path`` (partitioned by day); when absent it is created from the
+    folder's ``profile_store`` table.  Only the ``(user, day)`` cells written
+    are replaced.
     """
+    if day is None:
+        day = latest_log_day(inputs.log(spark, data_dir))
+        if day is None:
+            raise ValueError("the log has no well-formed request time; pass the snapshot day")
     path = path or output_dir(spark, "profile_store", data_dir)
     cells = checkpointed(format_profiles(spark, data_dir))
     seed = read_table(spark, data_dir, "profile_store").select("user_key", "tags", "day")
@@ -169,17 +180,21 @@ TAG_REACH_SQL = f"""
 WITH RECURSIVE {_UNIFIED_CTE}
 SELECT tag, count(*)::BIGINT AS users, sum(cnt)::BIGINT AS occurrences FROM unified GROUP BY tag"""
 
+_SNAPSHOT_DAY_SQL = (
+    "(SELECT max(CAST(TRY_STRPTIME(requestdate, '%Y-%m-%d %H:%M:%S') AS DATE)) FROM adlog)"
+)
+
 PROFILE_SNAPSHOT_SQL = f"""
 WITH RECURSIVE {_UNIFIED_CTE},
 new_cells AS (
-  SELECT user_key, DATE '{SNAPSHOT_DAY}' AS day,
+  SELECT user_key, {_SNAPSHOT_DAY_SQL} AS day,
          string_agg(tag || ':' || CAST(cnt AS VARCHAR), ',' ORDER BY tag) AS tags
   FROM unified GROUP BY user_key
 )
 SELECT user_key, day, tags FROM new_cells
 UNION ALL
 SELECT user_key, day, tags FROM profile_store s
-WHERE NOT (s.day = DATE '{SNAPSHOT_DAY}' AND s.user_key IN (SELECT user_key FROM new_cells))"""
+WHERE NOT (s.day = {_SNAPSHOT_DAY_SQL} AND s.user_key IN (SELECT user_key FROM new_cells))"""
 
 _GRAPH_COMPONENTS_CTE = components_cte(
     "SELECT src, dst FROM graph_edges UNION ALL SELECT id, id FROM graph_vertices"
