@@ -220,3 +220,26 @@ def test_geocoder_documents(spark):
     assert sorted((r.name, r.businessarea) for r in pois.collect()) == [("Cafe A", "Harbour"), ("Stall B", "[]")]
     assert {r.businessarea: r.cnt for r in poi_area_counts(pois).collect()} == {"Harbour": 1}
     assert {r.type: r.cnt for r in poi_type_counts(pois).collect()} == {"food": 3, "cafe": 1}
+
+
+def test_literal_app_tags_and_placeholder_counts(spark):
+    from adlens.operators.profiles import user_profiles
+    from adlens.operators.tags import literal_app_tags
+
+    log = log_rows(spark, [
+        dict(sessionid="a", appid="k", appname=""),
+        dict(sessionid="b", appid="-1", appname=" "),
+        dict(sessionid="c", appid="k", appname="Own"),
+    ])
+    got = sorted((r.sessionid, r.tag) for r in single_family(log, literal_app_tags(True)).collect())
+    assert got == [("a", "APP null"), ("b", "APP 0"), ("c", "APP Own")]
+    got = sorted((r.sessionid, r.tag) for r in single_family(log, literal_app_tags(False)).collect())
+    assert got == [("a", "APP null"), ("b", "APP null"), ("c", "APP Own")]
+
+    # Profiles count occurrences whatever the weight: two out-of-area events of one device.
+    events = log_rows(spark, [dict(imei="861", long="", lat=""), dict(imei="861", long="", lat="")])
+    dictionary = spark.createDataFrame([], "appid string, appname string")
+    stop = spark.createDataFrame([], "word string")
+    cells = spark.createDataFrame([], "geohash string, areas array<string>")
+    counts = {(r.user_key, r.tag): r.cnt for r in user_profiles(events, dictionary, stop, cells).collect()}
+    assert counts[("TM: 861", "未知区域")] == 2
