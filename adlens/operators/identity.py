@@ -52,10 +52,23 @@ def attach_component(occurrences: DataFrame, components: DataFrame) -> DataFrame
     return occurrences.join(components, "id").select(*occurrences.columns, "component")
 
 
-def component_members(components: DataFrame) -> DataFrame:
-    """``user_key, members, size``: the sorted distinct ids of each component."""
-    return components.groupBy(F.col("component").alias("user_key")).agg(
-        F.array_sort(F.collect_list("id")).alias("members"), F.count(F.lit(1)).alias("size")
+MEMBER_PREFIX = 4
+
+
+def component_members(components: DataFrame, prefix_len: int = MEMBER_PREFIX) -> DataFrame:
+    """``user_key, members, size``: the sorted distinct ids of each component.
+
+    Ids are sorted in chunks per (component, id prefix) across tasks; each
+    component then concatenates its chunks in prefix order, which is id order.
+    """
+    chunks = components.groupBy(
+        F.col("component").alias("user_key"), F.substring("id", 1, prefix_len).alias("_prefix")
+    ).agg(F.array_sort(F.collect_list("id")).alias("_ids"), F.count(F.lit(1)).alias("_n"))
+    return chunks.groupBy("user_key").agg(
+        F.flatten(
+            F.transform(F.array_sort(F.collect_list(F.struct("_prefix", "_ids"))), lambda c: c["_ids"])
+        ).alias("members"),
+        F.sum("_n").cast("bigint").alias("size"),
     )
 
 

@@ -86,6 +86,9 @@ def unified_profiles_snapshot(
     return store.select("user_key", F.col("day").cast("date").alias("day"), "tags")
 
 
+MEMBER_ID_RANGE = 1 << 20
+
+
 def _graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "graph_vertices"), read_table(spark, data_dir, "graph_edges")
 
@@ -99,10 +102,16 @@ def graph_component_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vertex payloads of each component, sorted by id; edge-only ids are not members."""
     vertices, edges = _graph(spark, data_dir)
     labels = long_components(edges, vertices)
-    return (
+    # Members are sorted in id-range chunks across tasks, then concatenated per component.
+    chunks = (
         vertices.join(labels, "id")
-        .groupBy("component")
-        .agg(F.array_sort(F.collect_list(F.struct("id", "name", "age"))).alias("members"))
+        .groupBy("component", F.floor(F.col("id") / F.lit(MEMBER_ID_RANGE)).alias("_range"))
+        .agg(F.array_sort(F.collect_list(F.struct("id", "name", "age"))).alias("_rows"))
+    )
+    return chunks.groupBy("component").agg(
+        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("_range", "_rows"))), lambda c: c["_rows"])).alias(
+            "members"
+        )
     )
 
 

@@ -243,3 +243,20 @@ def test_literal_app_tags_and_placeholder_counts(spark):
     cells = spark.createDataFrame([], "geohash string, areas array<string>")
     counts = {(r.user_key, r.tag): r.cnt for r in user_profiles(events, dictionary, stop, cells).collect()}
     assert counts[("TM: 861", "未知区域")] == 2
+
+
+def test_chunked_rendering_keeps_code_point_order(spark):
+    from adlens.operators.identity import component_members
+    from adlens.operators.profiles import format_profiles, ordered_text
+
+    tags = ["", "A", "AB", "ABCD", "ABCDA", "ABCDE", "ABC", "B", "Z", "é", "中", "中a", "\U0001F600", "￿", "a", "ZZZZZ"]
+    profile = spark.createDataFrame([("u", t, i + 1) for i, t in enumerate(tags)], "user_key string, tag string, cnt long")
+    for prefix_len in (1, 2, 4):
+        body = ordered_text(profile, F.col("tag"), "|", prefix_len).first().body
+        assert body == "|".join(sorted(tags))
+    rendered = format_profiles(profile.where(F.col("tag") != "")).first().tags
+    expected = ",".join(f"{t}:{tags.index(t) + 1}" for t in sorted(t for t in tags if t))
+    assert rendered == expected
+    ids = spark.createDataFrame([(t, "c") for t in tags], "id string, component string")
+    members = component_members(ids, prefix_len=2).first()
+    assert members.members == sorted(tags) and members.size == len(tags)
