@@ -108,3 +108,34 @@ def test_dictionary_text_round_trip(spark, out_dir):
         counts[p.appid] = counts.get(p.appid, 0) + 1
     plain = [p for p in pairs if counts[p.appid] == 1 and p.appid and p.appname and "," not in p.appname + p.appid]
     assert plain and all(back[p.appid] == p.appname for p in plain)
+
+
+def test_region_stream_over_text_files(spark, out_dir):
+    from adlens.operators.regions import region_counts_raw
+    from adlens.streaming.reports import start_region_counts_stream
+
+    data_dir = os.path.join(data_root(), "sf0.01")
+    lines = [r.line for r in spark.read.parquet(os.path.join(data_dir, "adlog_text.parquet")).collect()]
+    incoming = tempfile.mkdtemp(prefix="adlens-lines-", dir=out_dir)
+    report, checkpoint = os.path.join(out_dir, "region_report"), os.path.join(out_dir, "region_ckpt")
+    half = len(lines) // 2
+    for i, part in enumerate([lines[:half], lines[half:]]):
+        with open(os.path.join(incoming, f"part-{i}.txt"), "w", encoding="utf-8") as handle:
+            handle.write("\n".join(part) + "\n")
+        run_to_completion(start_region_counts_stream(spark, incoming, report, checkpoint, fmt="text"))
+    streamed = _rows(spark.read.parquet(report).select("ct", "provincename", "cityname"))
+    batch = _rows(region_counts_raw(spark.read.text(incoming).withColumnRenamed("value", "line")))
+    assert streamed == batch
+
+
+def test_interrupted_replacement_is_finished_by_next_run(spark, out_dir):
+    from adlens.sources.store import read_table_if_exists, replace_table
+
+    path = os.path.join(out_dir, "table")
+    old = spark.createDataFrame([("a", 1)], "k string, v int")
+    new = spark.createDataFrame([("a", 2), ("b", 3)], "k string, v int")
+    replace_table(old, path)
+    # Simulate a run that stopped after writing its staging copy.
+    new.write.mode("overwrite").parquet(path + "._staging")
+    assert _rows(read_table_if_exists(spark, path)) == [("a", 2), ("b", 3)]
+    assert not os.path.exists(path + "._staging")
