@@ -16,7 +16,7 @@ from adlens import __version__
 
 OUTPUT_DIR_KEY = "adlens.output.dir"
 BROADCAST_ROWS_KEY = "adlens.broadcast.maxRows"
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def shared_dir(spark: SparkSession) -> str:
