@@ -11,6 +11,6 @@ together from table folders.
 # Stored outputs (lookup tables, stores, stream state) live under a folder
 # named for this version, so a release that changes stored formats starts
 # from fresh state instead of reading state written by an older release.
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
