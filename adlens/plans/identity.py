@@ -86,7 +86,8 @@ def unified_profiles_snapshot(
     return store.select("user_key", F.col("day").cast("date").alias("day"), "tags")
 
 
-MEMBER_ID_RANGE = 1 << 20
+# Members are sorted in chunks of ids that share their bits above this many low bits.
+MEMBER_RANGE_BITS = 20
 
 
 def _graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -105,7 +106,7 @@ def graph_component_members(spark: SparkSession, data_dir: str) -> DataFrame:
     # Members are sorted in id-range chunks across tasks, then concatenated per component.
     chunks = (
         vertices.join(labels, "id")
-        .groupBy("component", F.floor(F.col("id") / F.lit(MEMBER_ID_RANGE)).alias("_range"))
+        .groupBy("component", F.shiftright(F.col("id"), MEMBER_RANGE_BITS).alias("_range"))
         .agg(F.array_sort(F.collect_list(F.struct("id", "name", "age"))).alias("_rows"))
     )
     return chunks.groupBy("component").agg(
