@@ -109,7 +109,8 @@ _SLOT_CODE_SQL = (
     "CASE WHEN adspacetype < 10 THEN 'LC0' || CAST(adspacetype AS VARCHAR) "
     "ELSE 'LC' || CAST(adspacetype AS VARCHAR) END"
 )
-_UTF16_LENGTH_SQL = "(length(k) + length(regexp_replace(k, '[^\\x{{10000}}-\\x{{10FFFF}}]', '', 'g')))"
+# Length in UTF-16 units: characters, plus one more for each one outside the basic plane.
+_UTF16_LENGTH_SQL = "(length(k) + length(regexp_replace(k, '[^\\x{10000}-\\x{10FFFF}]', '', 'g')))"
 
 
 def _family_sql(key: str, literal: bool = False) -> dict[str, str]:
@@ -155,7 +156,7 @@ def _family_sql(key: str, literal: bool = False) -> dict[str, str]:
         "keywords": (
             f"SELECT key, 'K' || k AS tag, 1 AS weight FROM ("
             f"SELECT {key} AS key, unnest(string_split(coalesce(keywords, ''), '|')) AS k FROM tagged_rows) "
-            f"WHERE {_UTF16_LENGTH_SQL.format()} BETWEEN 3 AND 8{stop_filter}"
+            f"WHERE {_UTF16_LENGTH_SQL} BETWEEN 3 AND 8{stop_filter}"
         ),
         "region": (
             f"SELECT {key} AS key, 'ZP' || coalesce(provincename, '') AS tag, 1 AS weight FROM tagged_rows\n"
