@@ -18,41 +18,50 @@ from adlens.tables import read_table
 
 
 def identity_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links from each event's first device id to each of its ids."""
     return identity.identity_edges(inputs.log(spark, data_dir))
 
 
 def identity_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every device id occurrence of each event with its position."""
     return identity.identity_vertices(inputs.log(spark, data_dir))
 
 
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every device id with the key (smallest id) of its resolved identity."""
     return identity.resolve_identities(inputs.log(spark, data_dir))
 
 
 def attach_component(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every device id occurrence with the key of its resolved identity."""
     log = inputs.log(spark, data_dir)
     return identity.attach_component(identity.identity_vertices(log), identity.resolve_identities(log))
 
 
 def identity_component_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sorted ids of each resolved identity."""
     return identity.component_members(identity.resolve_identities(inputs.log(spark, data_dir)))
 
 
 def identity_component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many resolved identities have each size."""
     return identity.component_sizes(identity.resolve_identities(inputs.log(spark, data_dir)))
 
 
 def unified_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag counts per resolved identity over all events of its linked ids."""
     log, dictionary, stop_words, cells = inputs.tag_inputs(spark, data_dir)
     components = identity.resolve_identities(log)
     return profiles.unified_profiles(log, dictionary, stop_words, cells, components)
 
 
 def format_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each resolved identity's tag counts rendered as one ``tag:count,...`` string."""
     return profiles.format_profiles(unified_profiles(spark, data_dir))
 
 
 def tag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tag, how many resolved identities carry it and how often it occurs."""
     return profiles.tag_reach(unified_profiles(spark, data_dir))
 
 
@@ -95,6 +104,7 @@ def _graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected components of the property graph, labelled by their smallest vertex id."""
     vertices, edges = _graph(spark, data_dir)
     return long_components(edges, vertices)
 

@@ -76,43 +76,53 @@ def city_funnel_report(spark: SparkSession, data_dir: str, show_rollup: bool = T
 
 
 def funnel_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel per province: the city report summed over each province's cities."""
     return fn.funnel_by_province(inputs.log(spark, data_dir))
 
 
 def funnel_region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City, province and grand-total funnel rows from one scan, tagged by ``level``."""
     return fn.funnel_region_rollup(inputs.log(spark, data_dir))
 
 
 def carrier_funnel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel per carrier name as logged, appended to ``OperatorsNameInfo``."""
     return store_report(spark, fn.funnel_by_carrier(inputs.log(spark, data_dir)), CARRIER_TABLE)
 
 
 def network_funnel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel per network type name as logged (case kept), appended to ``NetworkMannerNameInfo``."""
     return store_report(spark, fn.funnel_by_network(inputs.log(spark, data_dir)), NETWORK_TABLE)
 
 
 def device_funnel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel per device kind (phone, tablet, other), appended to ``DeviceNameInfo``."""
     return store_report(spark, fn.funnel_by_device(inputs.log(spark, data_dir)), DEVICE_TABLE)
 
 
 def os_funnel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel per operating system label, appended to ``ClientNameInfo``."""
     return store_report(spark, fn.funnel_by_os(inputs.log(spark, data_dir)), OS_TABLE)
 
 
 def app_funnel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel per app name after filling blank names from the dictionary, appended to ``AppNameInfo``."""
     report = fn.funnel_by_app(inputs.log(spark, data_dir), inputs.dictionary(spark, data_dir))
     return store_report(spark, report, APP_TABLE)
 
 
 def funnel_by_appid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel per logged app id, before any name lookup."""
     return fn.funnel_by_appid(inputs.log(spark, data_dir))
 
 
 def funnel_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel per ad platform provider id."""
     return fn.funnel_by_channel(inputs.log(spark, data_dir))
 
 
 def funnel_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city, carrier, network, device, OS and app reports as one long table from one scan."""
     return fn.funnel_all_reports(inputs.log(spark, data_dir), inputs.dictionary(spark, data_dir))
 
 

@@ -21,6 +21,7 @@ def _source(data_dir: str, name: str) -> str:
 
 
 def city_funnel_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the city funnel stream over the folder's log files and return the report table."""
     base = output_dir(spark, "city_funnel_stream", data_dir)
     query = start_city_funnel_stream(spark, _source(data_dir, "adlog"), f"{base}/report", f"{base}/checkpoint")
     run_to_completion(query)
@@ -28,6 +29,7 @@ def city_funnel_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the raw-line region count stream over the folder's line files and return the report table."""
     base = output_dir(spark, "region_counts_stream", data_dir)
     query = start_region_counts_stream(
         spark, _source(data_dir, "adlog_text"), f"{base}/report", f"{base}/checkpoint", fmt="parquet"

@@ -26,36 +26,44 @@ from adlens.sources.files import write_profiles_text
 
 
 def tag_ad_slot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad-slot tags of each event: slot type code and slot name."""
     return tags.single_family(inputs.log(spark, data_dir), tags.ad_slot_tags())
 
 
 def tag_app(spark: SparkSession, data_dir: str) -> DataFrame:
+    """App tag of each event, after filling blank names from the dictionary."""
     log = fill_app_name(inputs.log(spark, data_dir), inputs.dictionary(spark, data_dir))
     return tags.single_family(log, tags.app_tags(F.col("appname")))
 
 
 def tag_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel tag of each event from its ad platform provider id."""
     return tags.single_family(inputs.log(spark, data_dir), tags.channel_tags())
 
 
 def tag_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operating system, network and carrier tags of each event."""
     return tags.single_family(inputs.log(spark, data_dir), tags.device_tags())
 
 
 def tag_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword tags of each event, stop words removed."""
     rows = inputs.log(spark, data_dir)
     return tags.expand_tags(rows, [tags.keyword_tags()], ["sessionid"], inputs.stop_words(spark, data_dir))
 
 
 def tag_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Province and city tags of each event."""
     return tags.single_family(inputs.log(spark, data_dir), tags.region_tags())
 
 
 def row_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All seven tag families of each event."""
     return tags.row_tags(*inputs.tag_inputs(spark, data_dir))
 
 
 def row_tags_literal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags as the historical tagger emitted them, for parity checks against old profiles."""
     return tags.row_tags_literal(
         inputs.log(spark, data_dir), inputs.dictionary(spark, data_dir), inputs.cells(spark, data_dir)
     )
@@ -75,16 +83,19 @@ def custom_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def primary_user_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The primary device key of each event with a device id."""
     log = inputs.log(spark, data_dir)
     return log.where(has_device_id()).select("sessionid", primary_id_column().alias("user_id"))
 
 
 def all_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All prefixed device ids of each event with a device id."""
     log = inputs.log(spark, data_dir)
     return log.where(has_device_id()).select("sessionid", all_ids_column().alias("ids"))
 
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag counts per primary device key."""
     return profiles.user_profiles(*inputs.tag_inputs(spark, data_dir))
 
 
@@ -96,10 +107,12 @@ def device_profiles_report(spark: SparkSession, data_dir: str, path: str | None
 
 
 def approx_tag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct primary device keys per tag, from sketches."""
     return profiles.approx_tag_reach(*inputs.tag_inputs(spark, data_dir))
 
 
 def approx_users_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct primary device keys per province and city, from sketches."""
     return profiles.approx_users_by_city(inputs.log(spark, data_dir))
 
 
