@@ -34,6 +34,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one job."""
     available = jobs()
     parser = argparse.ArgumentParser(prog="adlens", description="Run one adlens job over a data folder.")
     parser.add_argument("job", choices=sorted(available))

@@ -35,6 +35,7 @@ def _flag(name: str) -> Column:
 
 
 def request_flags() -> dict[str, Column]:
+    """Raw, valid and ad request conditions from request mode and process node."""
     rm, pn = _flag("requestmode"), _flag("processnode")
     return {
         "raw_requests": (rm == 1) & pn.isin(1, 2, 3),
@@ -44,6 +45,7 @@ def request_flags() -> dict[str, Column]:
 
 
 def engagement_flags() -> dict[str, Column]:
+    """Impression and click conditions from request mode and effectiveness."""
     rm, effective = _flag("requestmode"), _flag("iseffective")
     return {
         "impressions": (rm == 2) & (effective == 1),
@@ -52,14 +54,17 @@ def engagement_flags() -> dict[str, Column]:
 
 
 def billable() -> Column:
+    """Effective and billed."""
     return (_flag("iseffective") == 1) & (_flag("isbilling") == 1)
 
 
 def won() -> Column:
+    """Billable, not a bid, and won."""
     return billable() & (_flag("isbid") != 1) & (_flag("iswin") == 1)
 
 
 def auction_flags() -> dict[str, Column]:
+    """Bid and win conditions (bid and win are exclusive branches)."""
     return {
         "bids": billable() & (_flag("isbid") == 1),
         "wins": won() & (_flag("adorderid") != 0),

@@ -71,4 +71,5 @@ def parsed_coordinates(long_col: Column, lat_col: Column) -> tuple[Column, Colum
 
 
 def in_service_area(lon: Column, lat: Column) -> Column:
+    """Inside the geocoder's service area (inclusive bounds)."""
     return lon.between(MIN_LONGITUDE, MAX_LONGITUDE) & lat.between(MIN_LATITUDE, MAX_LATITUDE)

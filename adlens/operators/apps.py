@@ -17,6 +17,7 @@ MISSING_NAME = "0"
 
 
 def blank_app_name(appname: Column) -> Column:
+    """A name the dictionary fills: exactly ``''`` (or null) or exactly one space."""
     name = F.coalesce(appname, F.lit(""))
     return (name == F.lit("")) | (name == F.lit(" "))
 

@@ -78,6 +78,7 @@ def _i(name: str) -> Column:
 
 
 def ad_slot_tags(literal: bool = False) -> Column:
+    """``LC`` + slot type (two digits at least) and ``LN`` + slot name; see the module notes for literal mode."""
     t, name = _i("adspacetype"), _s("adspacetypename")
     if literal:
         code = _optional(t.between(1, 9), tag(F.concat(F.lit("LC0"), t.cast("string"))))
@@ -89,6 +90,7 @@ def ad_slot_tags(literal: bool = False) -> Column:
 
 
 def app_tags(appname: Column) -> Column:
+    """``APP `` + the (filled) app name."""
     return F.array(tag(F.concat(F.lit("APP "), appname)))
 
 
@@ -104,6 +106,7 @@ def literal_app_tags(dictionary_has_invalid_id: bool) -> Column:
 
 
 def channel_tags() -> Column:
+    """``CN`` + the ad platform provider id in plain decimal."""
     return F.array(tag(F.concat(F.lit("CN"), _i("adplatformproviderid").cast("string"))))
 
 
@@ -115,6 +118,7 @@ def _code(value: Column, codes: list, other: str) -> Column:
 
 
 def device_tags() -> Column:
+    """Operating system, network and carrier codes: always three tags."""
     return F.array(
         tag(_code(_i("client"), OS_CODES, OS_OTHER)),
         tag(_code(_s("networkmannername"), NETWORK_CODES, NETWORK_OTHER)),
@@ -123,12 +127,14 @@ def device_tags() -> Column:
 
 
 def keyword_tags() -> Column:
+    """``K`` + each keyword of 3 to 8 UTF-16 units; the bare keyword rides along for stop-word removal."""
     pieces = split_keep_empty(_s("keywords"), r"\|")
     kept = F.filter(pieces, lambda p: utf16_length(p).between(KEYWORD_MIN, KEYWORD_MAX))
     return F.transform(kept, lambda p: tag(F.concat(F.lit("K"), p), 1, p))
 
 
 def region_tags() -> Column:
+    """``ZP`` + province and ``ZC`` + city, even when empty."""
     return F.array(
         tag(F.concat(F.lit("ZP"), _s("provincename"))),
         tag(F.concat(F.lit("ZC"), _s("cityname"))),

@@ -10,10 +10,12 @@ from adlens.tables import read_log, read_table
 
 
 def log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed log."""
     return read_log(spark, data_dir)
 
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw log lines."""
     return read_table(spark, data_dir, "adlog_text").select("line")
 
 
@@ -23,14 +25,17 @@ def dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyword stop list."""
     return read_table(spark, data_dir, "stop_words").select("word")
 
 
 def geo_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cached business areas per geohash cell."""
     return read_table(spark, data_dir, "geo_cache").select("geohash", "areas")
 
 
 def geo_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored geocoder replies."""
     return read_table(spark, data_dir, "geo_replies").select("geohash", "fetched_at", "body")
 
 

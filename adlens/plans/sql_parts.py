@@ -18,6 +18,7 @@ JAVA_WHITESPACE_CLASS = (
 
 
 def blank_sql(expr: str) -> str:
+    """DuckDB test for empty or Java-whitespace-only text."""
     return f"regexp_full_match(coalesce({expr}, ''), '{JAVA_WHITESPACE_CLASS}*')"
 
 
@@ -94,6 +95,7 @@ ALL_IDS_SQL = "list_filter([" + ", ".join(
 
 
 def lenient_double_sql(expr: str) -> str:
+    """DuckDB lenient number: trimmed, unparsable text gives 0.0."""
     return f"coalesce(TRY_CAST(trim(coalesce({expr}, '')) AS DOUBLE), 0.0)"
 
 
@@ -103,6 +105,7 @@ def _scaled_sql(value: str, low: float, span: float, bits: int) -> str:
 
 
 def geohash_sql(lat: str, lon: str, precision: int = 8) -> str:
+    """DuckDB expression of the standard geohash of ``(lat, lon)``."""
     total = 5 * precision
     lon_bits, lat_bits = (total + 1) // 2, total // 2
     x = _scaled_sql(lon, -180.0, 360.0, lon_bits)

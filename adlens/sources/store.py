@@ -20,6 +20,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system that holds it."""
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
 
@@ -56,6 +57,7 @@ def _copy(spark: SparkSession, src: str, dst: str, partition_cols: list[str] | N
 
 
 def read_table_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path`` (finishing an interrupted replacement first), or None."""
     recover(spark, path)
     return spark.read.parquet(path) if path_exists(spark, path) else None
 

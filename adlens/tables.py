@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of table ``name`` in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` of a data folder."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
