@@ -37,8 +37,9 @@ def report_database(spark: SparkSession) -> tuple[str, dict[str, str]]:
     """JDBC URL and properties of the report database.
 
     ``adlens.jdbc.url`` names a database server; without it reports go to an
-    embedded Derby database under the output folder, visible to this Spark
-    process only.
+    embedded Derby database under the output folder, one per Spark
+    application: it is visible to this Spark process only, and processes
+    running side by side never contend for its lock.
     """
     url = spark.conf.get("adlens.jdbc.url", None)
     if url:
@@ -48,7 +49,7 @@ def report_database(spark: SparkSession) -> tuple[str, dict[str, str]]:
             if value:
                 props[key] = value
         return url, props
-    folder = output_dir(spark, "report_db")
+    folder = f"{output_dir(spark, 'report_db')}/{spark.sparkContext.applicationId}"
     spark.sparkContext._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder}.log")
     return embedded_derby_url(folder), dict(DERBY_PROPERTIES)
 
