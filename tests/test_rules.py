@@ -260,3 +260,19 @@ def test_chunked_rendering_keeps_code_point_order(spark):
     ids = spark.createDataFrame([(t, "c") for t in tags], "id string, component string")
     members = component_members(ids, prefix_len=2).first()
     assert members.members == sorted(tags) and members.size == len(tags)
+
+
+def test_id_scheme_prefixes_for_hashed_ids(spark):
+    # Made-up hashed ids, one column set per row.
+    log = log_rows(spark, [
+        dict(sessionid="a", macsha1="s1"),
+        dict(sessionid="b", openudidmd5="m1", androididmd5="m2"),
+        dict(sessionid="c", imeisha1="x", idfamd5="y", androidid="z"),
+    ])
+    got = {
+        r.sessionid: (r.p, r.ids)
+        for r in log.select("sessionid", primary_user_id().alias("p"), all_user_ids().alias("ids")).collect()
+    }
+    assert got["a"] == ("MCS: s1", ["MCSs1"])
+    assert got["b"] == ("ODM: m1", ["ADMm2", "OUMm1"])
+    assert got["c"] == ("AOD: z", ["ADz", "IDMy", "TMSx"])
