@@ -276,3 +276,18 @@ def test_id_scheme_prefixes_for_hashed_ids(spark):
     assert got["a"] == ("MCS: s1", ["MCSs1"])
     assert got["b"] == ("ODM: m1", ["ADMm2", "OUMm1"])
     assert got["c"] == ("AOD: z", ["ADz", "IDMy", "TMSx"])
+
+
+def test_event_counts_in_each_of_its_areas(spark):
+    from adlens.operators.funnel import funnel_by_area
+    from adlens.operators.geo import area_names, lookup_business_areas, with_geo_cell
+
+    log = log_rows(spark, [
+        dict(long="116.310003", lat="39.991957", requestmode=1, processnode=3),
+        dict(long="", lat="", requestmode=1, processnode=3),
+    ])
+    cells = spark.createDataFrame([("wx4ew8q6", ["Harbour", "Old Town"])], "geohash string, areas array<string>")
+    located = lookup_business_areas(with_geo_cell(log), cells)
+    rows = located.withColumn("area_tags", area_names(F.col("geohash"), F.col("areas")))
+    got = {r.area: r.raw_requests for r in funnel_by_area(rows, "area_tags").collect()}
+    assert got == {"Harbour": 1, "Old Town": 1, "未知区域": 1}
