@@ -4,36 +4,30 @@ The algorithm alternates the *large-star* and *small-star* steps of Kiveris
 et al., "Connected Components in MapReduce and Beyond" (SoCC 2014), which
 converge in O(log^2 n) rounds.  Edges are kept as ``(hi, lo)`` pairs with
 ``hi > lo``; each step is a grouped minimum, a join back to the edges and a
-de-duplication, so no task ever holds a vertex's neighbour list.  A hub
-vertex only makes one join key hot, which adaptive execution splits.
+de-duplication, so no task ever holds a vertex's neighbour list.
+
+A hub vertex makes one join key hot.  Adaptive execution splits such a key
+only when both sides of the join were shuffled for the join itself, so the
+joins compare the inverted keys: the output of the grouped minimum can't
+serve them as it is.
 
 Each round ends with a reliable checkpoint in the shared folder, so lineage
 stays short and a lost executor only costs the current round.  The rounds
-stop when the edges form stars around the smallest vertex of each
-component, which is the fixed point of both steps.
+stop when one returns the edges it was given: stars around the smallest
+vertex of each component.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.settings import checkpointed
 
-MAX_ROUNDS = 100
-
 
-class ConvergenceError(RuntimeError):
-    pass
-
-
-def _normalized(edges: DataFrame, src: str, dst: str) -> DataFrame:
-    a, b = F.col(src), F.col(dst)
-    return (
-        edges.where(a.isNotNull() & b.isNotNull() & (a != b))
-        .select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"))
-        .distinct()
-    )
+def _same(left: Column, right: Column) -> Column:
+    """Equality of two keys that no earlier shuffle has already arranged."""
+    return F.bitwise_not(left) == F.bitwise_not(right)
 
 
 def large_star(edges: DataFrame) -> DataFrame:
@@ -46,33 +40,21 @@ def large_star(edges: DataFrame) -> DataFrame:
         edges.select(F.col("hi").alias("u"), F.col("lo").alias("v"))
     )
     smallest = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-    return edges.join(smallest, edges["lo"] == smallest["u"]).select(F.col("hi"), F.col("m").alias("lo"))
+    return edges.join(smallest, _same(edges["lo"], smallest["u"])).select(F.col("hi"), F.col("m").alias("lo"))
 
 
 def small_star(edges: DataFrame) -> DataFrame:
     """Link a vertex and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m"))
-    joined = edges.join(smallest, edges["hi"] == smallest["u"])
-    return (
-        joined.where(F.col("lo") != F.col("m"))
-        .select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
-        .unionByName(joined.select(F.col("hi"), F.col("m").alias("lo")))
-        .distinct()
-    )
+    joined = edges.join(smallest, _same(edges["hi"], smallest["u"]))
+    # One row gives the links of its smaller neighbour and of the vertex itself.
+    links = F.array(F.struct(F.col("lo").alias("hi"), F.col("m").alias("lo")), F.struct("hi", F.col("m").alias("lo")))
+    return joined.select(F.inline(links)).where("hi != lo").distinct()
 
 
-def is_star_forest(edges: DataFrame) -> bool:
-    """True when every edge joins a leaf to its component's centre.
-
-    That holds when no vertex is both a leaf (``hi``) and a centre (``lo``)
-    and no leaf has two edges.
-    """
-    roles = edges.select(F.col("hi").alias("v"), F.lit(1).alias("leaf"), F.lit(0).alias("centre")).unionByName(
-        edges.select(F.col("lo").alias("v"), F.lit(0).alias("leaf"), F.lit(1).alias("centre"))
-    )
-    stats = roles.groupBy("v").agg(F.sum("leaf").alias("leaf_edges"), F.max("centre").alias("centre"))
-    bad = stats.where((F.col("leaf_edges") > 1) | ((F.col("leaf_edges") >= 1) & (F.col("centre") == 1)))
-    return bad.limit(1).count() == 0
+def _signature(edges: DataFrame) -> tuple:
+    """Number of edges and a sum of their hashes: equal for equal sets of edges."""
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first())
 
 
 def connected_components(
@@ -81,25 +63,27 @@ def connected_components(
     src: str = "src",
     dst: str = "dst",
     vertex_col: str = "id",
-    max_rounds: int = MAX_ROUNDS,
 ) -> DataFrame:
     """``(id, component)`` for every vertex: the smallest vertex id of its component.
 
     ``edges`` has integer ``src`` and ``dst`` columns; edges are undirected
-    and may repeat or loop.  ``vertices`` (optional, column ``vertex_col``)
-    adds isolated vertices.  Raises :class:`ConvergenceError` after
-    ``max_rounds`` rounds.
+    and may repeat or loop, and their source is read once.  An edge with a
+    null end joins nothing.  ``vertices`` (optional, column ``vertex_col``)
+    adds isolated vertices.
     """
-    current = checkpointed(_normalized(edges, src, dst))
-    # A round on a star forest returns it unchanged, so the first check can wait a round.
-    for _ in range(max_rounds):
+    a, b = F.col(src), F.col(dst)
+    given = checkpointed(
+        edges.where(a.isNotNull() | b.isNotNull())
+        .select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"), (a.isNotNull() & b.isNotNull()).alias("whole"))
+        .distinct()
+    )
+    current = given.where("whole and hi != lo").select("hi", "lo")
+    before, after = None, _signature(current)
+    while after != before:
         current = checkpointed(small_star(large_star(current)))
-        if is_star_forest(current):
-            break
-    else:
-        raise ConvergenceError(f"components did not converge in {max_rounds} rounds")
+        before, after = after, _signature(current)
 
-    ids = edges.select(F.col(src).alias("id")).unionByName(edges.select(F.col(dst).alias("id")))
+    ids = given.select(F.explode(F.array("hi", "lo")).alias("id"))
     if vertices is not None:
         ids = ids.unionByName(vertices.select(F.col(vertex_col).alias("id")))
     ids = ids.where(F.col("id").isNotNull()).distinct()
