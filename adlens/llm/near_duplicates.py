@@ -27,13 +27,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.llm.grouping import groups
-from adlens.llm.words import Words, mix, shingles, slices
+from adlens.llm.words import Words, mix, shingles, slices, text_bytes
 from adlens.operators.graph import connected_components
 from adlens.settings import checkpointed
 
 BLOCK_BYTES = 16 << 20
 WORDS_PER_PART = 4
 SPARE_PARTS = 1.25
+_PART_SEEDS = np.random.default_rng(7).integers(1, 2**63, WORDS_PER_PART, dtype=np.uint64) | np.uint64(1)
 
 
 def size_bands(percent: int, largest: int) -> list[int]:
@@ -44,10 +45,17 @@ def size_bands(percent: int, largest: int) -> list[int]:
     return ends
 
 
+def _changes(ordered: np.ndarray) -> np.ndarray:
+    """Where a new value starts in an ordered array."""
+    new = np.ones(len(ordered), dtype=bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
+    return np.flatnonzero(new)
+
+
 def _sketch(found: np.ndarray, words: int) -> np.ndarray:
     """Parity sketch of a sorted set of hashes, as ``words`` 64-bit words."""
     cell = ((found >> np.uint64(32)) * np.uint64(words)) >> np.uint64(32)
-    at = np.r_[0, np.flatnonzero(cell[1:] != cell[:-1]) + 1]
+    at = _changes(cell)
     sketch = np.zeros(words, dtype=np.uint64)
     sketch[cell[at].astype(np.int64)] = np.bitwise_xor.reduceat(np.uint64(1) << (found & np.uint64(63)), at)
     return sketch
@@ -65,17 +73,16 @@ def _part_hashes(found: np.ndarray, band: int, most: int) -> np.ndarray:
     weight = np.bitwise_count(cells).sum(axis=1)
     spare = parts - most - 1
     kept = np.flatnonzero(weight >= np.partition(weight, spare)[spare])
-    out = mix(kept.astype(np.uint64) + np.uint64((band + 1) << 40))
-    for i in range(WORDS_PER_PART):
-        out = mix(out ^ cells[kept, i])
-    return out
+    place = kept.astype(np.uint64) + np.uint64((band + 1) << 40)
+    return mix((mix(cells[kept] + _PART_SEEDS) * _PART_SEEDS).sum(axis=1) + place)
 
 
 def _distinct_sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[np.ndarray, tuple[int, int]]]:
     """Each text's sorted set of shingle hashes, with a 128-bit fingerprint of the set."""
     words = Words(batch.column("text"))
     for at, end in zip(words.first, words.first[1:], strict=False):
-        found = np.unique(shingles(words.hashes[at:end], size))
+        found = np.sort(shingles(words.hashes[at:end], size))
+        found = found[_changes(found)]
         yield found, (int(found.sum()), int(mix(found ^ np.uint64(len(found))).sum()))
 
 
@@ -83,7 +90,10 @@ def _summaries(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
     for batch in slices(batches):
         sets = [(len(found), *mark) for found, mark in _distinct_sets(batch, size)]
         n, high, low = np.array(sets, dtype=np.uint64).astype(np.int64).T
-        yield pa.record_batch([batch.column("doc_id"), n, high, low], names=["doc_id", "n_shingles", "high", "low"])
+        n_bytes = np.diff(text_bytes(batch.column("text"))[1])
+        yield pa.record_batch(
+            [batch.column("doc_id"), n_bytes, n, high, low], names=["doc_id", "n_bytes", "n_shingles", "high", "low"]
+        )
 
 
 def _parts(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -164,7 +174,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     known = docs.where(F.col("doc_id").isNotNull())
     summaries = checkpointed(
-        docs.mapInArrow(partial(_summaries, size=size), "doc_id long, n_shingles long, high long, low long")
+        docs.mapInArrow(partial(_summaries, size=size), "doc_id long, n_bytes long, n_shingles long, high long, low long")
     )
 
     same = summaries.where("n_shingles > 0 and doc_id is not null")
@@ -175,23 +185,23 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     sharing = parts.withColumn("first", F.min("doc_id").over(Window.partitionBy("part"))).where("doc_id != first")
     families = connected_components(sharing.select("doc_id", "first").distinct(), src="doc_id", dst="first")
 
-    members = known.join(families.withColumnRenamed("id", "doc_id"), "doc_id")
-    members = members.withColumn("bytes", F.octet_length("text"))
-    blocks = (
-        members.groupBy("component")
-        .agg(F.ceil(F.sum("bytes") / BLOCK_BYTES).cast("int").alias("blocks"))
-        .withColumn("blocks", F.greatest("blocks", F.lit(1)))
+    members = summaries.join(families.withColumnRenamed("id", "doc_id"), "doc_id").select(
+        "doc_id", "component", "n_bytes"
+    )
+    blocks = members.groupBy("component").agg(
+        F.greatest(F.ceil(F.sum("n_bytes") / BLOCK_BYTES), F.lit(1)).cast("int").alias("blocks")
     )
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     tasks = (
         members.join(blocks, "component")
-        .withColumn("own", own)
+        .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("task", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")))
-        .select("task", "doc_id", "text")
+        .select("doc_id", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("task"))
+        .distinct()
     )
     links = (
-        tasks.repartition("task")
+        known.join(tasks, "doc_id")
+        .select("task", "doc_id", "text")
+        .repartition("task")
         .sortWithinPartitions("task")
         .mapInArrow(partial(_family_links, size=size, percent=percent), "src long, dst long")
     )
