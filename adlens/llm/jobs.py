@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.llm.benchmark_overlap import benchmark_overlaps
 from adlens.llm.credentials import find_credentials
+from adlens.llm.labelled import in_fold
 from adlens.llm.near_duplicates import near_duplicates
+from adlens.llm.quality import quality_scores
+from adlens.llm.source_mixing import mix_sources
+from adlens.llm.toxicity import toxicity_scores
 from adlens.llm.vector_search import nearest_neighbours
+from adlens.llm.web_archive import read_archives, write_archives
+from adlens.settings import shared_dir
 from adlens.tables import read_table
 
 
@@ -27,3 +36,53 @@ def document_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth embedding."""
     return nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as a WARC record, read back from the archives written in this run."""
+    path = f"{shared_dir(spark)}/archives-{uuid.uuid4()}"
+    write_archives(read_table(spark, data_dir, "pages"), path)
+    header = F.col("headers")
+    return (
+        read_archives(spark, path)
+        .where("headers is not null")
+        .select(
+            F.regexp_extract(header["warc-record-id"], r"(-?\d+)>$", 1).cast("long").alias("page_id"),
+            header["warc-payload-length"].cast("long").alias("payload_bytes"),
+            F.substring_index(header["warc-payload-digest"], ":", -1).alias("payload_digest"),
+            header["warc-type"].alias("record_type"),
+            F.regexp_extract(header["warc-refers-to"], r"(-?\d+)>$", 1).cast("long").alias("refers_to"),
+        )
+    )
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places in documents that repeat a benchmark item, replaced words included."""
+    return benchmark_overlaps(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A training mix as large as the corpus that evens out its sources, none repeated more than 1.2 times."""
+    return mix_sources(read_table(spark, data_dir, "documents"), repeats=1.2)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality scores of all documents, learned from three quarters of the labelled ones."""
+    held_out = in_fold(F.col("doc_id"), 4, 2)
+    scores = quality_scores(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), learn_from=~held_out
+    )
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity scores of all documents, learned from four fifths of the labelled ones."""
+    held_out = in_fold(F.col("doc_id"), 5, 0)
+    scores = toxicity_scores(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), learn_from=~held_out
+    )
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )

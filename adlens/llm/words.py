@@ -1,7 +1,7 @@
 """Words of whole texts as 64-bit hashes, computed over Arrow batches with numpy.
 
-A word is a maximal run of bytes other than the six ASCII whitespace
-characters; A-Z count as a-z.  Texts are taken in slices of about a megabyte,
+A word is a maximal run of bytes other than separators, which are the six ASCII
+whitespace characters unless others are given; A-Z count as a-z.  Texts are taken in slices of about a megabyte,
 so memory does not depend on how many rows a batch has.
 """
 
@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 _BYTE_CODES = np.random.default_rng(20260101).integers(1, 2**63, 256, dtype=np.uint64)[LOWER]
@@ -63,13 +63,13 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa
 class Words:
     """The words of a batch of texts, in order.
 
-    ``hashes`` has one value per word, ``start`` and ``end`` its byte range,
-    and the words of text ``i`` are ``first[i]`` to ``first[i + 1]``.
+    ``hashes`` has one value per word, ``start`` and ``end`` its byte range, and
+    the words of text ``i`` are ``first[i]`` to ``first[i + 1]``.
     """
 
-    def __init__(self, column: pa.Array) -> None:
+    def __init__(self, column: pa.Array, separators: np.ndarray = SPACE, prefixes: tuple[int, ...] = ()) -> None:
         self.data, self.offsets = data, offsets = text_bytes(column)
-        inside = ~_SPACE[data]
+        inside = ~separators[data]
         begins, ends = inside.copy(), inside.copy()
         begins[1:] &= ~inside[:-1]
         ends[:-1] &= ~inside[1:]
@@ -81,14 +81,19 @@ class Words:
         self.first = np.searchsorted(self.start, offsets)
         self.first[-1] = len(self.start)
         lengths = self.end - self.start
+        self.prefixes: dict[int, np.ndarray] = {}
         if not len(lengths):
             self.hashes = np.zeros(0, dtype=np.uint64)
+            self.prefixes = {n: self.hashes for n in prefixes}
             return
         at = np.cumsum(lengths) - lengths
         position = np.arange(int(lengths.sum())) - np.repeat(at, lengths)
         codes = _BYTE_CODES[data[inside]]
         codes *= _powers(int(lengths.max()))[position]
         self.hashes = mix(np.add.reduceat(codes, at))
+        for n in sorted(prefixes, reverse=True):
+            codes[position >= n] = 0
+            self.prefixes[n] = mix(np.add.reduceat(codes, at) + np.uint64(n))
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
