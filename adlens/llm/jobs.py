@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.llm.benchmark_overlap import benchmark_overlaps
+from adlens.llm.class_language_model import class_model_scores
 from adlens.llm.credentials import find_credentials
 from adlens.llm.labelled import in_fold
 from adlens.llm.near_duplicates import near_duplicates
@@ -86,3 +87,12 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model scores of all documents, learned from four fifths of them."""
+    held_out = in_fold(F.col("doc_id"), 5, 1)
+    scores = class_model_scores(read_table(spark, data_dir, "documents"), learn_from=~held_out)
+    return scores.withColumn("held_out", held_out).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
