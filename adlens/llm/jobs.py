@@ -13,6 +13,7 @@ from adlens.llm.credentials import find_credentials
 from adlens.llm.labelled import in_fold
 from adlens.llm.near_duplicates import near_duplicates
 from adlens.llm.quality import quality_scores
+from adlens.llm.repeated_passages import remove_repeated_passages
 from adlens.llm.source_mixing import mix_sources
 from adlens.llm.toxicity import toxicity_scores
 from adlens.llm.vector_search import nearest_neighbours
@@ -96,3 +97,8 @@ def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.withColumn("held_out", held_out).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 200 bytes that the corpus repeats."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents"), length=200).drop("kept")
