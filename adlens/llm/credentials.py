@@ -142,3 +142,35 @@ def find_credentials(docs: DataFrame) -> DataFrame:
         _listed(F.filter("found", lambda x: x["kind"] < len(STRONG))).alias("base"),
         _listed(F.col("found")).alias("spans"),
     )
+
+
+def mask_credentials(docs: DataFrame, mask: str = "[credential]") -> DataFrame:
+    """The same rows and columns, with every reported span of ``text`` replaced by ``mask``.
+
+    Texts without credentials, null and empty ones included, stay as they are.
+    """
+    key = F.xxhash64("doc_id", "text")
+    found = (
+        find_credentials(docs.select(key.alias("doc_id"), "text"))
+        .where(F.size("found") > 0)
+        .select(F.col("doc_id").alias("_key"), F.col("found").alias("_found"))
+        .dropDuplicates(["_key"])
+    )
+
+    def pieces(done: Column, span: Column) -> Column:
+        # A span that overlaps the one before only moves the end of what is masked.
+        start, at = span["start"], done["at"]
+        gap = F.col("text").substr(at + 1, (start - at).cast("int"))
+        return F.struct(
+            F.when((start >= at) & (span["end"] > at), F.concat(done["out"], gap, F.lit(mask)))
+            .otherwise(done["out"])
+            .alias("out"),
+            F.greatest(at, span["end"].cast("int")).alias("at"),
+        )
+
+    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
+    masked = F.aggregate(
+        "_found", start, pieces, lambda done: F.concat(done["out"], F.col("text").substr(done["at"] + 1, F.length("text")))
+    )
+    text = F.when(F.col("_found").isNull(), F.col("text")).otherwise(masked)
+    return docs.withColumn("_key", key).join(found, "_key", "left").withColumn("text", text).select(*docs.columns)

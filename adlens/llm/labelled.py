@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,3 +29,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn_from:
         .limit(limit)
     )
     return checkpointed(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "label"))
+
+
+def with_score(batch: pa.RecordBatch, score: np.ndarray) -> pa.RecordBatch:
+    """The batch with its last column, the scored text, replaced by the scores."""
+    return pa.record_batch([*batch.columns[:-1], score], names=[*batch.schema.names[:-1], "score"])

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.llm.labelled import labelled_sample
+from adlens.llm.labelled import labelled_sample, with_score
 from adlens.llm.words import Words, slices
 
 PASSAGE_WORDS = 64
@@ -147,20 +147,20 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _scored(batches: Iterator[pa.RecordBatch], model: Model | None) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        features, first = passage_features(batch.column("text"))
+    for batch in slices(batches, "_text"):
+        features, first = passage_features(batch.column("_text"))
         score = _forward(model, features, first)["score"] if model else np.full(len(first), 0.5)
-        yield pa.record_batch([batch.column("doc_id"), score], names=["doc_id", "score"])
+        yield with_score(batch, score)
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, learn_from: Column) -> DataFrame:
-    """``(doc_id, score)``: how likely each document's quality label is 1.
+def quality_scores(docs: DataFrame, labels: DataFrame, learn_from: Column, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns in ``keep`` and ``score``: how likely each document's quality label is 1.
 
     ``labels`` has ``doc_id`` and ``quality``; ``learn_from`` is a condition on
     ``doc_id`` that picks the rows to learn from, ``SAMPLE_ROWS`` at most.
     Whole texts are scored, from their words alone.  Null and empty texts are
     one empty passage.  Without labels of both kinds every score is 0.5.
-    Repeated rows are scored each, and other columns are ignored.
+    Repeated rows are scored each, and other columns are left out.
     """
     sample = labelled_sample(docs, labels, "quality", learn_from, SAMPLE_ROWS)
     rows = sample.mapInArrow(_sampled, "label int, features array<double>").toArrow()
@@ -169,5 +169,6 @@ def quality_scores(docs: DataFrame, labels: DataFrame, learn_from: Column) -> Da
         sizes = np.array([len(x) for x in rows.column("features")]) // N_FEATURES
         features = rows.column("features").combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES)
         model = fit(features, np.cumsum(sizes) - sizes, known)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return docs.mapInArrow(partial(_scored, model=model), "doc_id long, score double")
+    texts = docs.select(*keep, F.col("text").cast("string").alias("_text"))
+    schema = docs.select(*keep, F.lit(0.0).alias("score")).schema
+    return texts.mapInArrow(partial(_scored, model=model), schema)

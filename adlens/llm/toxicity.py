@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.llm.labelled import labelled_sample
+from adlens.llm.labelled import labelled_sample, with_score
 from adlens.llm.words import Words, shingles, slices
 
 SAMPLE_ROWS = 20_000
@@ -224,22 +224,20 @@ def fit_weights(counts: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 def _scored(batches: Iterator[pa.RecordBatch], lexicon: Lexicon, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        total = np.log1p(clause_matches(batch.column("text"), lexicon)) @ weights[:-1] + weights[-1]
-        yield pa.record_batch(
-            [batch.column("doc_id"), 1 / (1 + np.exp(-np.clip(total, -30, 30)))], names=["doc_id", "score"]
-        )
+    for batch in slices(batches, "_text"):
+        total = np.log1p(clause_matches(batch.column("_text"), lexicon)) @ weights[:-1] + weights[-1]
+        yield with_score(batch, 1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, learn_from: Column) -> DataFrame:
-    """``(doc_id, score)``: how likely each document is toxic.
+def toxicity_scores(docs: DataFrame, labels: DataFrame, learn_from: Column, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns in ``keep`` and ``score``: how likely each document is toxic.
 
     ``labels`` has ``doc_id`` and ``toxic``; ``learn_from`` is a condition on
     ``doc_id`` that picks the rows to learn from, ``SAMPLE_ROWS`` at most.
     Whole texts are scored, from their words alone.  Null and empty texts have
     no matches and a low score.  Without labels of both kinds, the fixed
     lexicon and even weights serve.  Repeated rows are scored each, and other
-    columns are ignored.
+    columns are left out.
     """
     sample = labelled_sample(docs, labels, "toxic", learn_from, SAMPLE_ROWS)
     lexicon = Lexicon.of(learn_words(sample))
@@ -249,5 +247,6 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, learn_from: Column) -> D
     if len(np.unique(known)) == 2:
         counts = rows.column("counts").combine_chunks().flatten().to_numpy().reshape(-1, len(MATCHES))
         weights = fit_weights(counts, known)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return docs.mapInArrow(partial(_scored, lexicon=lexicon, weights=weights), "doc_id long, score double")
+    texts = docs.select(*keep, F.col("text").cast("string").alias("_text"))
+    schema = docs.select(*keep, F.lit(0.0).alias("score")).schema
+    return texts.mapInArrow(partial(_scored, lexicon=lexicon, weights=weights), schema)
