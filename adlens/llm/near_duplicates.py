@@ -4,8 +4,8 @@ A document's set holds its distinct shingles.  Every shingle flips one bit of
 a sketch, so two sketches differ in at most as many bits as the sets differ in
 shingles.  Sets that reach the threshold differ in at most ``D`` shingles,
 where ``D`` follows from the size band.  A band's sketch therefore has more
-than ``D`` parts, at least one of which must be equal in both documents, and
-equal parts are found by grouping on their hash.
+than ``D`` parts, some of which must be equal in both documents, and equal
+parts are found by grouping on their hash.
 
 1. One pass over the texts writes the hashed parts.  Copies that a task has
    already seen add nothing.
@@ -32,9 +32,7 @@ from adlens.operators.graph import connected_components
 from adlens.settings import checkpointed
 
 BLOCK_BYTES = 16 << 20
-WORDS_PER_PART = 4
-SPARE_PARTS = 1.25
-_PART_SEEDS = np.random.default_rng(7).integers(1, 2**63, WORDS_PER_PART, dtype=np.uint64) | np.uint64(1)
+SPARE_PARTS = 1.2
 
 
 def size_bands(percent: int, largest: int) -> list[int]:
@@ -61,20 +59,22 @@ def _sketch(found: np.ndarray, words: int) -> np.ndarray:
     return sketch
 
 
-def _part_hashes(found: np.ndarray, band: int, most: int) -> np.ndarray:
-    """Hashed sketch parts of one set in a band whose linked sets differ in ``most`` shingles at most.
+def _parts_of(found: np.ndarray, band: int, most: int) -> tuple[np.ndarray, int]:
+    """The parts of one set's sketch in a band whose linked sets differ in ``most`` shingles at most.
 
-    With P parts, linked sets agree in P - ``most`` of them or more.  That
-    many minus one of the lightest parts can be left out: an equal part has
-    the same weight on both sides, so a heavier equal part is always kept.
+    A part is the XOR of its shingles' hashes, which stands for their bits in a
+    very wide sketch.  Linked sets agree in all but ``most`` parts.  That leaves
+    some parts to spare, whose number is returned: first the empty ones, which
+    are left out, then as many of those that most other documents have too.
     """
-    parts = int(np.ceil(SPARE_PARTS * most)) + 1
-    cells = _sketch(found, parts * WORDS_PER_PART).reshape(parts, WORDS_PER_PART)
-    weight = np.bitwise_count(cells).sum(axis=1)
-    spare = parts - most - 1
-    kept = np.flatnonzero(weight >= np.partition(weight, spare)[spare])
-    place = kept.astype(np.uint64) + np.uint64((band + 1) << 40)
-    return mix((mix(cells[kept] + _PART_SEEDS) * _PART_SEEDS).sum(axis=1) + place)
+    parts = int(SPARE_PARTS * most) + 2
+    place = (((found >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
+    at = _changes(place)
+    hashes = np.zeros(parts, dtype=np.uint64)
+    hashes[place[at]] = np.bitwise_xor.reduceat(mix(found + np.uint64(1)), at)
+    spare = parts - most - 1 - (parts - len(at))
+    kept = place[at] if spare >= 0 else np.arange(parts)
+    return mix(hashes[kept] + kept.astype(np.uint64) + np.uint64((band + 1) << 40)), max(0, spare)
 
 
 def _distinct_sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[np.ndarray, tuple[int, int]]]:
@@ -112,13 +112,14 @@ def _parts(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterat
             for band in range(max(0, own - 1), own + 1):
                 most = (100 - percent) * (bands[band + 1] - 1) // percent
                 if most:
-                    parts.append(_part_hashes(found, band, most))
-                    owners.append((ids[i], len(parts[-1])))
+                    hashes, spare = _parts_of(found, band, most)
+                    parts.append(hashes)
+                    owners.append((ids[i], spare, len(hashes)))
         if parts:
-            owner, times = zip(*owners, strict=True)
+            owner, spare, times = np.array(owners, dtype=np.int64).T
             yield pa.record_batch(
-                [np.concatenate(parts).view(np.int64), np.repeat(np.array(owner, dtype=np.int64), times)],
-                names=["part", "doc_id"],
+                [np.concatenate(parts).view(np.int64), np.repeat(owner, times), np.repeat(spare.astype(np.int32), times)],
+                names=["part", "doc_id", "spare"],
             )
 
 
@@ -158,6 +159,28 @@ def _family_links(batches: Iterator[pa.RecordBatch], size: int, percent: int) ->
         yield pa.record_batch([ids[linked], ids[first[linked]]], names=["src", "dst"])
 
 
+def _candidates(parts: DataFrame) -> DataFrame:
+    """Pairs ``(doc_id, first)`` that connect all documents which can link.
+
+    Passages that many documents share give them equal parts too.  So each
+    document passes over the parts that most documents have, as many as it has
+    to spare; linked documents still meet in one of the others.
+    """
+    part, own = Window.partitionBy("part"), Window.partitionBy("doc_id", "spare")
+    most_kept = F.max(F.when(F.col("nth") > F.col("spare"), F.col("copies"))).over(own)
+    return (
+        parts.withColumn("copies", F.count("*").over(part))
+        .where("copies > 1")
+        .withColumn("nth", F.row_number().over(own.orderBy(F.desc("copies"))))
+        .withColumn("most_kept", most_kept)
+        .where("copies <= most_kept")
+        .withColumn("first", F.min("doc_id").over(part))
+        .where("doc_id != first")
+        .select("doc_id", "first")
+        .distinct()
+    )
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every document.
 
@@ -181,9 +204,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     smallest = same.groupBy("high", "low").agg(F.min("doc_id").alias("dst"), F.count("*").alias("copies"))
     copies = same.join(smallest.where("copies > 1"), ["high", "low"]).select(F.col("doc_id").alias("src"), "dst")
 
-    parts = known.mapInArrow(partial(_parts, size=size, percent=percent), "part long, doc_id long")
-    sharing = parts.withColumn("first", F.min("doc_id").over(Window.partitionBy("part"))).where("doc_id != first")
-    families = connected_components(sharing.select("doc_id", "first").distinct(), src="doc_id", dst="first")
+    parts = known.mapInArrow(partial(_parts, size=size, percent=percent), "part long, doc_id long, spare int")
+    families = connected_components(_candidates(parts), src="doc_id", dst="first")
 
     members = summaries.join(families.withColumnRenamed("id", "doc_id"), "doc_id").select(
         "doc_id", "component", "n_bytes"
