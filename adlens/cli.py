@@ -1,6 +1,6 @@
-"""Run one job over a data folder from the command line (for example under spark-submit).
+"""Run one job over a data folder from the command line.
 
-    spark-submit --py-files adlens.zip -m adlens.cli city_funnel_report hdfs:///ads/2026-11-07 \
+    python -m adlens.cli city_funnel_report hdfs:///ads/2026-11-07 \
         --output hdfs:///reports/city_funnel --format parquet
 
 Without ``--output`` the job runs for its own side effects (database reports,

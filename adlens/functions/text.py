@@ -32,7 +32,7 @@ def split_drop_trailing(col: Column, sep: str) -> Column:
     ``sep`` is a single literal character.
     """
     sep_re = "\\" + sep if sep in "|.^$*+?()[]{}\\" else sep
-    trimmed = F.regexp_replace(col, f"(?:{sep_re})+$", "")
+    trimmed = F.regexp_replace(col, f"(?:{sep_re})+\\z", "")
     return (
         F.when((trimmed == F.lit("")) & (col != F.lit("")), F.array().cast("array<string>"))
         .otherwise(F.split(trimmed, sep_re, -1))

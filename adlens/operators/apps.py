@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.settings import broadcast_if_small
 
 MISSING_NAME = "0"
 
@@ -24,9 +23,7 @@ def blank_app_name(appname: Column) -> Column:
 
 def _lookup(dictionary: DataFrame) -> DataFrame:
     # The dictionary must be unique on appid so that the join never multiplies log rows.
-    return broadcast_if_small(
-        dictionary.select(F.col("appid").alias("_dict_appid"), F.col("appname").alias("_dict_appname"))
-    )
+    return dictionary.select(F.col("appid").alias("_dict_appid"), F.col("appname").alias("_dict_appname"))
 
 
 def fill_app_name(log: DataFrame, dictionary: DataFrame, raw_col: str | None = None) -> DataFrame:

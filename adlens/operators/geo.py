@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.geohash import cell_indices, geohash_of_indices, in_service_area, parsed_coordinates
-from adlens.settings import is_small
 from adlens.sources.geocoder import extract_business_areas
 
 CELL_PRECISION = 8
@@ -73,13 +72,10 @@ def _cell_join_key(cell: Column, salt_cols: list[str]) -> Column:
 def lookup_business_areas(log_with_cell: DataFrame, cells: DataFrame) -> DataFrame:
     """Attach ``areas`` of each row's cell: null when out of area or unresolved.
 
-    A cell table of checked small size is broadcast.  A larger one is joined
-    by a shuffle in which out-of-area rows get spread, non-matching keys.
+    Out-of-area rows get spread keys that match no cell, so a shuffle never
+    sends them to one task.
     """
     side = cells.select(F.col("geohash").alias("_cell"), F.col("areas"))
-    if is_small(side):
-        joined = log_with_cell.join(F.broadcast(side), F.col("geohash") == F.col("_cell"), "left")
-        return joined.drop("_cell")
     salt = [c for c in ("sessionid", "long", "lat") if c in log_with_cell.columns]
     keyed = log_with_cell.withColumn("_cell_key", _cell_join_key(F.col("geohash"), salt))
     return keyed.join(side, F.col("_cell_key") == F.col("_cell"), "left").drop("_cell_key", "_cell")

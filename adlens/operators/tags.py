@@ -35,7 +35,6 @@ from pyspark.sql import functions as F
 from adlens.functions.text import is_blank, split_keep_empty, utf16_length
 from adlens.operators.apps import blank_app_name, fill_app_name
 from adlens.operators.geo import area_tags, lookup_business_areas, with_geo_cell
-from adlens.settings import is_small
 
 KEYWORD_MIN, KEYWORD_MAX = 3, 8
 
@@ -171,20 +170,14 @@ def expand_tags(
     if stop_words is None:
         return exploded.drop("word")
     stop = stop_words.select(F.col("word").alias("_stop")).distinct()
-    # The size check reads the raw list: de-duplication only shrinks it.
-    if is_small(stop_words):
-        kept = exploded.join(F.broadcast(stop), F.col("word") == F.col("_stop"), "left_anti")
-    else:
-        # Rows that are not keyword tags get keys that match no stop word and
-        # spread evenly, instead of sharing one null key in the shuffle.
-        key = F.coalesce(
-            F.concat(F.lit("K"), F.col("word")),
-            F.concat(F.lit("#"), F.xxhash64(*[F.col(c) for c in exploded.columns]).cast("string")),
-        )
-        stop_keyed = stop.select(F.concat(F.lit("K"), F.col("_stop")).alias("_stop"))
-        kept = exploded.withColumn("_key", key).join(
-            stop_keyed, F.col("_key") == F.col("_stop"), "left_anti"
-        ).drop("_key")
+    # Rows that are not keyword tags get keys that match no stop word and
+    # spread evenly, instead of sharing one null key in a shuffle.
+    key = F.coalesce(
+        F.concat(F.lit("K"), F.col("word")),
+        F.concat(F.lit("#"), F.xxhash64(*[F.col(c) for c in exploded.columns]).cast("string")),
+    )
+    stop_keyed = stop.select(F.concat(F.lit("K"), F.col("_stop")).alias("_stop"))
+    kept = exploded.withColumn("_key", key).join(stop_keyed, F.col("_key") == F.col("_stop"), "left_anti").drop("_key")
     return kept.drop("word")
 
 

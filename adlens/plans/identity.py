@@ -12,7 +12,7 @@ from adlens.operators.graph import connected_components as long_components
 from adlens.plans import inputs
 from adlens.plans.sql_parts import ALL_IDS_SQL, HAS_ID_SQL
 from adlens.plans.tagging import row_tags_sql
-from adlens.settings import checkpointed, output_dir
+from adlens.settings import checkpointed, fresh_dir
 from adlens.sources.store import write_day_snapshot
 from adlens.tables import read_table
 
@@ -68,33 +68,34 @@ def tag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 REQUEST_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-def latest_log_day(log: DataFrame) -> dt.date | None:
-    """The last day the log covers: the date of its latest well-formed request time."""
-    stamp = F.try_to_timestamp(F.col("requestdate"), F.lit(REQUEST_TIME_FORMAT))
-    return log.agg(F.max(F.to_date(stamp)).alias("day")).first()["day"]
-
-
 def unified_profiles_snapshot(
-    spark: SparkSession, data_dir: str, day: str | dt.date | None = None, path: str | None = None
+    spark: SparkSession, data_dir: str, day: str | dt.date, path: str | None = None
 ) -> DataFrame:
     """Store the day's unified profiles in the per-day profile store and return the store.
 
-    ``day`` defaults to the last day the log covers.  The store lives at
-    ``path`` (partitioned by day); when absent it is created from the
-    folder's ``profile_store`` table.  Only the ``(user, day)`` cells written
-    are replaced.
+    The store lives at ``path``, partitioned by day.  A new one, and any run
+    without a path, starts from the folder's ``profile_store`` table.  Only the
+    ``(user, day)`` cells written are replaced.
     """
-    if day is None:
-        day = latest_log_day(inputs.log(spark, data_dir))
-        if day is None:
-            raise ValueError("the log has no well-formed request time; pass the snapshot day")
-    path = path or output_dir(spark, "profile_store", data_dir)
+    path = path or fresh_dir(spark, "profile_store", data_dir)
     cells = checkpointed(format_profiles(spark, data_dir))
     seed = read_table(spark, data_dir, "profile_store").select("user_key", "tags", "day")
     store = write_day_snapshot(spark, path, cells.select("user_key", "tags"), str(day), seed=seed)
     return store.select("user_key", F.col("day").cast("date").alias("day"), "tags")
 
 
+def component_key_changes(spark: SparkSession, data_dir: str, day: str | dt.date) -> DataFrame:
+    """``(old_key, new_key)``: the resolved key today of each profile key stored before ``day``.
+
+    A profile's key moves when a smaller id joins its component.  ``new_key``
+    is null when the log no longer has the old one.
+    """
+    stored = read_table(spark, data_dir, "profile_store").where(F.col("day") < F.lit(str(day)).cast("date"))
+    old = stored.select(F.col("user_key").alias("old_key")).distinct()
+    now = connected_components(spark, data_dir).toDF("_id", "new_key")
+    return old.join(now, F.col("old_key") == F.col("_id"), "left").select("old_key", "new_key")
+
+
 # Members are sorted in chunks of ids that share their bits above this many low bits.
 MEMBER_RANGE_BITS = 20
 

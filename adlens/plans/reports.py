@@ -49,6 +49,9 @@ def report_database(spark: SparkSession) -> tuple[str, dict[str, str]]:
             if value:
                 props[key] = value
         return url, props
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise RuntimeError("set adlens.jdbc.url: on a cluster, each executor would write to a database of its own")
     folder = f"{output_dir(spark, 'report_db')}/{spark.sparkContext.applicationId}"
     spark.sparkContext._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder}.log")
     return embedded_derby_url(folder), dict(DERBY_PROPERTIES)
@@ -69,10 +72,9 @@ def city_funnel_report(spark: SparkSession, data_dir: str, show_rollup: bool = T
     """
     rows = store_report(spark, fn.funnel_by_city(inputs.log(spark, data_dir)), CITY_TABLE)
     if show_rollup:
-        # One row per province: a bounded summary of the stored city rows, shown on stderr.
-        rollup = rows.groupBy("provincename").agg(*measure_sums()).orderBy("provincename").collect()
-        lines = ["\t".join(str(v) for v in row) for row in rollup]
-        print("province roll-up\n" + "\n".join(lines), file=sys.stderr)
+        print("province roll-up", file=sys.stderr)
+        for row in rows.groupBy("provincename").agg(*measure_sums()).orderBy("provincename").toLocalIterator():
+            print(*row, sep="\t", file=sys.stderr)
     return rows
 
 
@@ -117,6 +119,11 @@ def funnel_by_appid(spark: SparkSession, data_dir: str) -> DataFrame:
     return fn.funnel_by_appid(inputs.log(spark, data_dir))
 
 
+def funnel_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel per hour of the day of the request, for planning by daypart."""
+    return fn.funnel_by_hour(inputs.log(spark, data_dir))
+
+
 def funnel_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funnel per ad platform provider id."""
     return fn.funnel_by_channel(inputs.log(spark, data_dir))

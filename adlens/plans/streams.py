@@ -16,8 +16,8 @@ from adlens.tables import table_path
 
 
 def _source(data_dir: str, name: str) -> str:
-    # The pattern matches the table whether it is one file or a folder of files.
-    return table_path(data_dir, name) + "*"
+    # Streams read folders or patterns; this pattern matches the one table, be it a file or a folder.
+    return table_path(data_dir, name)[:-1] + "[t]"
 
 
 def city_funnel_stream(spark: SparkSession, data_dir: str) -> DataFrame:

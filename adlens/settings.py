@@ -1,4 +1,4 @@
-"""Session-level settings: the shared folder, output locations and join sizing.
+"""Session-level settings: the shared folder and output locations.
 
 Jobs that cut lineage or write intermediate tables use the shared folder the
 cluster names in ``spark.checkpoint.dir``.  Report sinks without an explicit
@@ -8,15 +8,13 @@ path go under ``adlens.output.dir`` (default: ``<checkpoint dir>/adlens-<version
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adlens import __version__
 
 OUTPUT_DIR_KEY = "adlens.output.dir"
-BROADCAST_ROWS_KEY = "adlens.broadcast.maxRows"
-DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -40,21 +38,9 @@ def output_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
     return path
 
 
-def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    if max_rows is None:
-        conf = df.sparkSession.conf
-        max_rows = int(conf.get(BROADCAST_ROWS_KEY, str(DEFAULT_BROADCAST_ROWS)))
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
-
-    A larger side is returned unchanged, so the join falls back to a shuffle
-    join, where adaptive execution still splits skewed keys.
-    """
-    return F.broadcast(df) if is_small(df, max_rows) else df
+def fresh_dir(spark: SparkSession, job: str, source: str) -> str:
+    """A new folder for what one run of a job stores when it is given no path."""
+    return f"{output_dir(spark, job, source)}/{uuid.uuid4()}"
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

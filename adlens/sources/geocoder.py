@@ -3,8 +3,8 @@
 A reply body is one JSON document.  It is *usable* when ``status``, read as
 text, is a nonzero integer and ``regeocode`` is a non-empty object.  Lists in
 the reply are irregular (``[]``, ``[[]]``, non-object elements, nameless
-objects), so list elements are first read as JSON text and then parsed one by
-one: a single odd element never voids its neighbours.
+objects), so replies are read as variants, whose elements are judged by their
+own type: a single odd element never voids its neighbours.
 """
 
 from __future__ import annotations
@@ -12,31 +12,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_ENVELOPE = "status string, regeocode string"
-_REGEOCODE = "addressComponent struct<businessAreas: array<string>>, pois array<string>"
 _POI = "name string, businessarea string, type string"
 
 
-def _is_object_text(col: Column) -> Column:
-    # Nested values read as text come back as compact JSON, so an object starts with '{'.
-    return col.startswith("{")
+def _inside(value: Column, path: str, kind: str = "variant") -> Column:
+    return F.try_variant_get(value, path, kind)
+
+
+def _is_object(value: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT<"), F.lit(False))
 
 
 def parse_replies(replies: DataFrame, body_col: str = "body") -> DataFrame:
-    """Add ``usable`` and the parsed ``regeocode`` struct to each reply row.
+    """Add ``usable`` and the ``regeocode`` object (a variant) to each reply row.
 
-    Malformed JSON, a zero or non-integer status, and a missing, empty or
-    non-object ``regeocode`` make a reply unusable.
+    Malformed JSON, more than one document, a zero or non-integer status, and a
+    missing, empty or non-object ``regeocode`` make a reply unusable.
     """
-    envelope = F.from_json(F.col(body_col), _ENVELOPE)
-    status = envelope["status"]
-    regeocode = envelope["regeocode"]
+    # Within brackets, text after the document is an error or a second element.
+    documents = F.try_parse_json(F.concat(F.lit("["), F.col(body_col), F.lit("]")))
+    regeocode = _inside(documents, "$[0].regeocode")
     usable = (
-        status.rlike(r"\A[+-]?0*[1-9][0-9]*\z")
-        & regeocode.startswith('{"')
+        _inside(documents, "$[1]").isNull()
+        & _inside(documents, "$[0].status", "string").rlike(r"\A[+-]?0*[1-9][0-9]*\z")
+        & _is_object(regeocode)
+        & (F.schema_of_variant(regeocode) != "OBJECT<>")
     )
     return replies.withColumn("usable", F.coalesce(usable, F.lit(False))).withColumn(
-        "regeocode", F.when(F.col("usable"), F.from_json(regeocode, _REGEOCODE))
+        "regeocode", F.when(F.col("usable"), regeocode)
     )
 
 
@@ -51,14 +54,12 @@ def business_area_names(regeocode: Column) -> Column:
     Names are kept whole (commas and spaces included), in document order.
     """
     elements = F.coalesce(
-        regeocode["addressComponent"]["businessAreas"], F.array().cast("array<string>")
+        _inside(regeocode, "$.addressComponent.businessAreas", "array<variant>"), F.array().cast("array<variant>")
     )
-    # Elements come back as compact JSON, where a string-valued name reads
-    # '"name":"'; numbers, lists or objects under "name" are not names.
     names = F.transform(
         elements,
         lambda e: F.when(
-            _is_object_text(e) & e.contains('"name":"'), F.from_json(e, "name string")["name"]
+            _is_object(e) & (F.schema_of_variant(_inside(e, "$.name")) == "STRING"), _inside(e, "$.name", "string")
         ),
     )
     return F.filter(names, lambda n: n.isNotNull() & (n != F.lit("")))
@@ -80,9 +81,9 @@ def extract_pois(replies: DataFrame, keep: list[str] | None = None) -> DataFrame
     keep = keep if keep is not None else ["geohash", "fetched_at"]
     return (
         usable_replies(replies)
-        .select(*keep, F.explode(F.col("regeocode")["pois"]).alias("poi_text"))
-        .where(_is_object_text(F.col("poi_text")))
-        .select(*keep, F.from_json("poi_text", _POI).alias("poi"))
+        .select(*keep, F.explode(_inside(F.col("regeocode"), "$.pois", "array<variant>")).alias("element"))
+        .where(_is_object(F.col("element")))
+        .select(*keep, F.from_json(F.to_json("element"), _POI).alias("poi"))
         .select(*keep, "poi.name", "poi.businessarea", "poi.type")
     )
 

@@ -1,25 +1,13 @@
-"""Shared fixtures: one local Spark session, the test-data folders and DuckDB views."""
+"""Shared fixtures: one local Spark session and output folders."""
 
 from __future__ import annotations
 
-import glob
-import math
-import os
 import tempfile
-from collections.abc import Iterable
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.exit("TEST_DATA_DIR must name the folder that holds sf0.001, sf0.01 and sf0.1", returncode=2)
-    return root
-
-
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = (
@@ -44,52 +32,3 @@ def out_dir(spark) -> str:
     spark.conf.set("adlens.output.dir", folder)
     yield folder
     spark.conf.unset("adlens.output.dir")
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB connection with every table of ``folder`` as a view under its name."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for path in glob.glob(os.path.join(folder, "*.parquet")):
-        name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(value):
-    if isinstance(value, dict):
-        return tuple(_norm(v) for v in value.values())
-    if hasattr(value, "asDict"):
-        return tuple(_norm(v) for v in value)
-    if isinstance(value, (list, tuple)):
-        return tuple(_norm(v) for v in value)
-    return value
-
-
-def _sort_key(row: tuple) -> tuple:
-    return tuple((0, "") if v is None else (1, repr(round(v, 6)) if isinstance(v, float) else repr(v)) for v in row)
-
-
-def _close(a, b) -> bool:
-    if isinstance(a, float) or isinstance(b, float):
-        if a is None or b is None:
-            return a is b
-        if math.isnan(a) and math.isnan(b):
-            return True
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
-    if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
-    return a == b
-
-
-def rows_equal(actual: Iterable, expected: Iterable, ordered: bool = False) -> tuple[bool, str]:
-    a = [_norm(r) for r in actual]
-    e = [_norm(r) for r in expected]
-    if len(a) != len(e):
-        return False, f"row counts differ: {len(a)} vs {len(e)}"
-    if not ordered:
-        a, e = sorted(a, key=_sort_key), sorted(e, key=_sort_key)
-    for x, y in zip(a, e):
-        if not _close(x, y):
-            return False, f"first difference:\n  spark:  {x}\n  duckdb: {y}"
-    return True, ""

@@ -15,7 +15,7 @@ from adlens.operators import funnel as fn
 from adlens.operators.regions import region_counts, region_counts_raw
 from adlens.plans import inputs
 from adlens.sources.rawlog import ingest_raw_log
-from tests.conftest import data_root
+from log_tables import data_root
 
 
 def java_parse_int(text: str) -> int:

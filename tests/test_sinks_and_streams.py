@@ -13,7 +13,7 @@ from adlens.operators.funnel import funnel_by_city
 from adlens.plans import identity, ingest, reports
 from adlens.sources.store import upsert_lookup
 from adlens.streaming.reports import run_to_completion, start_city_funnel_stream
-from tests.conftest import data_root
+from log_tables import data_root
 
 
 def _rows(df):
@@ -66,8 +66,8 @@ def test_app_lookup_job_rerun_changes_nothing(spark, out_dir):
 
 def test_profile_snapshot_rerun_is_stable(spark, out_dir):
     data_dir = os.path.join(data_root(), "sf0.001")
-    first = _rows(identity.unified_profiles_snapshot(spark, data_dir))
-    assert _rows(identity.unified_profiles_snapshot(spark, data_dir)) == first
+    first = _rows(identity.unified_profiles_snapshot(spark, data_dir, "2026-11-07"))
+    assert _rows(identity.unified_profiles_snapshot(spark, data_dir, "2026-11-07")) == first
     keys = [(r[0], r[1]) for r in first]
     assert len(keys) == len(set(keys))
 
