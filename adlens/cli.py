@@ -3,6 +3,11 @@
     python -m adlens.cli city_funnel_report hdfs:///ads/2026-11-07 \
         --output hdfs:///reports/city_funnel --format parquet
 
+A folder of raw text files becomes the typed log that the other jobs read:
+
+    python -m adlens.cli ingest_text_log hdfs:///incoming/2026-11-07 \
+        --output hdfs:///ads/2026-11-07/adlog.parquet
+
 Without ``--output`` the job runs for its own side effects (database reports,
 stores, streams) and its result is only counted.
 """
@@ -38,15 +43,15 @@ def main(argv: list[str] | None = None) -> None:
     available = jobs()
     parser = argparse.ArgumentParser(prog="adlens", description="Run one adlens job over a data folder.")
     parser.add_argument("job", choices=sorted(available))
-    parser.add_argument("data_dir", help="folder of <table>.parquet inputs")
-    parser.add_argument("--output", help="where to write the job's result")
+    parser.add_argument("data_dir", help="folder of <table>.parquet inputs, or of text files for ingest_text_log")
+    parser.add_argument("--output", help="where to write the job's result; must not exist yet")
     parser.add_argument("--format", default="parquet", help="output format (default parquet)")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"adlens-{args.job}").getOrCreate()
     result = available[args.job](spark, args.data_dir)
     if args.output:
-        result.write.mode("overwrite").format(args.format).save(args.output)
+        result.write.format(args.format).save(args.output)
     else:
         print(f"{args.job}: {result.count()} rows")
 

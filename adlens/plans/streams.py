@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adlens.plans.reports import CITY_FUNNEL_SQL, RAW_REGION_COUNTS_SQL
 from adlens.settings import output_dir
+from adlens.sources.store import read_latest
 from adlens.streaming.reports import run_to_completion, start_city_funnel_stream, start_region_counts_stream
 from adlens.tables import table_path
 
@@ -25,7 +26,7 @@ def city_funnel_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base = output_dir(spark, "city_funnel_stream", data_dir)
     query = start_city_funnel_stream(spark, _source(data_dir, "adlog"), f"{base}/report", f"{base}/checkpoint")
     run_to_completion(query)
-    return spark.read.parquet(f"{base}/report")
+    return read_latest(spark, f"{base}/report")
 
 
 def region_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def region_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, _source(data_dir, "adlog_text"), f"{base}/report", f"{base}/checkpoint", fmt="parquet"
     )
     run_to_completion(query)
-    return spark.read.parquet(f"{base}/report")
+    return read_latest(spark, f"{base}/report")
 
 
 # DuckDB statements of the results (input tables registered as views): once every file is processed the

@@ -21,7 +21,7 @@ from adlens.plans.sql_parts import (
     PRIMARY_ID_SQL,
     blank_sql,
 )
-from adlens.settings import checkpointed, output_dir
+from adlens.settings import checkpointed, fresh_dir
 from adlens.sources.files import write_profiles_text
 
 
@@ -102,7 +102,7 @@ def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_profiles_report(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Per-device profiles rendered one line per user and saved as a text folder."""
     lines = checkpointed(profiles.profile_lines(profiles.user_profiles(*inputs.tag_inputs(spark, data_dir))))
-    write_profiles_text(lines, path or output_dir(spark, "device_profiles", data_dir))
+    write_profiles_text(lines, path or fresh_dir(spark, "device_profiles", data_dir))
     return lines
 
 

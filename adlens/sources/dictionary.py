@@ -36,9 +36,9 @@ def dictionary_lines(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.concat(F.lit("("), "appid", F.lit(","), "appname", F.lit(")")).alias("value"))
 
 
-def write_dictionary_text(pairs: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write the dictionary as one text file of ``(appid,appname)`` lines."""
-    dictionary_lines(pairs).coalesce(1).write.mode(mode).text(path)
+def write_dictionary_text(pairs: DataFrame, path: str) -> None:
+    """Write the dictionary as one text file of ``(appid,appname)`` lines; fails when the path exists."""
+    dictionary_lines(pairs).coalesce(1).write.text(path)
 
 
 def parse_dictionary_lines(lines: DataFrame, order_col: str = "line_no") -> DataFrame:

@@ -1,10 +1,13 @@
-"""Lasting keyed tables on shared storage: staged replacement, upserts and day snapshots.
+"""Lasting tables on shared storage, kept as versions.
 
-Parquet folders cannot be overwritten while they are read, so every update
-first writes the new rows to a staging folder beside the table and then
-replaces the table from that copy.  A run that stops between the two steps
-leaves a complete staging copy, which the next run restores before it reads
-the table.  One writer per table is assumed.
+A table is a folder of versions.  Every update writes a new version once, and
+readers take the latest complete one, so an update may read the very table it
+updates.  Nothing is overwritten: a reader keeps the version it began with,
+and an update that stops halfway leaves no trace in later results.  Whoever
+runs the store decides how long old versions stay.  One writer per table is
+assumed.
+
+A table partitioned by day is read as the latest version of each day.
 """
 
 from __future__ import annotations
@@ -19,64 +22,42 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on the file system that holds it."""
-    fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def _remove_own(spark: SparkSession, path: str) -> None:
-    # Only called on staging folders that this module created.
-    fs, hpath = _fs(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
-def _staging(path: str) -> str:
-    return path.rstrip("/") + "._staging"
+def _found(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern, in order of name."""
+    fs, hpath = _fs(spark, pattern)
+    return sorted(status.getPath().toString() for status in fs.globStatus(hpath) or [])
 
 
-def _complete(spark: SparkSession, path: str) -> bool:
-    # Only plain (non-partition-overwrite) writes leave a success marker; staging copies are such writes.
-    return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
+def _complete_versions(spark: SparkSession, path: str) -> list[str]:
+    return [marker.rpartition("/")[0] for marker in _found(spark, f"{path.rstrip('/')}/version=*/_SUCCESS")]
 
 
-def recover(spark: SparkSession, path: str, partition_cols: list[str] | None = None) -> None:
-    """Finish a replacement that stopped after its staging copy was complete."""
-    stage = _staging(path)
-    if _complete(spark, stage):
-        _copy(spark, stage, path, partition_cols)
-        _remove_own(spark, stage)
+def write_version(df: DataFrame, path: str, partition_col: str | None = None) -> str:
+    """Store ``df`` as the next version of the table at ``path`` and return that version's folder."""
+    path = path.rstrip("/")
+    started = _found(df.sparkSession, f"{path}/version=*")
+    version = 1 + (int(started[-1].rpartition("=")[2]) if started else 0)
+    folder = f"{path}/version={version:010d}"
+    writer = df.write.partitionBy(partition_col) if partition_col else df.write
+    writer.parquet(folder)
+    return folder
 
 
-def _copy(spark: SparkSession, src: str, dst: str, partition_cols: list[str] | None) -> None:
-    writer = spark.read.parquet(src).write.mode("overwrite")
-    if partition_cols:
-        writer = writer.partitionBy(*partition_cols).option("partitionOverwriteMode", "dynamic")
-    writer.parquet(dst)
+def remove_version(spark: SparkSession, folder: str) -> None:
+    """Remove a version that the calling run has written itself."""
+    fs, hpath = _fs(spark, folder)
+    fs.delete(hpath, True)
 
 
-def read_table_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path`` (finishing an interrupted replacement first), or None."""
-    recover(spark, path)
-    return spark.read.parquet(path) if path_exists(spark, path) else None
-
-
-def replace_table(
-    df: DataFrame, path: str, partition_cols: list[str] | None = None
-) -> None:
-    """Replace the table at ``path`` with ``df``, which may read that same table.
-
-    With ``partition_cols`` only the partitions present in ``df`` are replaced.
-    """
-    spark = df.sparkSession
-    stage = _staging(path)
-    writer = df.write.mode("overwrite")
-    if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
-    writer.parquet(stage)
-    _copy(spark, stage, path, partition_cols)
-    _remove_own(spark, stage)
+def read_latest(spark: SparkSession, path: str, partition_col: str | None = None) -> DataFrame | None:
+    """The table at ``path``, or None if it has no complete version yet."""
+    latest = {}
+    for version in _complete_versions(spark, path):
+        folders = _found(spark, f"{version}/{partition_col}=*") if partition_col else [version]
+        latest |= {folder.rpartition("/")[2] if partition_col else "": folder for folder in folders}
+    if not latest:
+        return None
+    return spark.read.option("basePath", path).parquet(*latest.values()).drop("version")
 
 
 def merge_by_key(current: DataFrame, updates: DataFrame, key: list[str]) -> DataFrame:
@@ -93,12 +74,11 @@ def upsert_lookup(
     the old one; rerunning with the same updates changes nothing.
     Returns the stored table.
     """
-    current = read_table_if_exists(spark, path)
+    current = read_latest(spark, path)
     if current is None:
         current = seed if seed is not None else updates.limit(0)
-    merged = merge_by_key(current.select(*updates.columns), updates, key)
-    replace_table(merged, path)
-    return spark.read.parquet(path)
+    write_version(merge_by_key(current.select(*updates.columns), updates, key), path)
+    return read_latest(spark, path)
 
 
 def write_day_snapshot(
@@ -117,15 +97,15 @@ def write_day_snapshot(
     all other days stay.  An absent store is created, from ``seed`` when given.
     Returns the whole store after the write.
     """
-    recover(spark, path, [day_col])
-    if not path_exists(spark, path) and seed is not None:
-        replace_table(seed, path, [day_col])
     new = cells.withColumn(day_col, F.lit(day).cast("date"))
-    cols = new.columns
-    if path_exists(spark, path):
-        stored_day = spark.read.parquet(path).where(F.col(day_col) == F.lit(day).cast("date")).select(*cols)
-        merged = merge_by_key(stored_day, new, [key])
-    else:
-        merged = new
-    replace_table(merged.select(*cols), path, [day_col])
-    return spark.read.parquet(path)
+    stored = read_latest(spark, path, day_col)
+    if stored is None and seed is not None:
+        write_version(seed, path, day_col)
+        stored = read_latest(spark, path, day_col)
+    merged = new
+    if stored is not None:
+        same_day = stored.where(F.col(day_col) == F.lit(day).cast("date"))
+        merged = merge_by_key(same_day.select(*new.columns), new, [key])
+    write_version(merged, path, day_col)
+    written = read_latest(spark, path, day_col)
+    return written if written is not None else new

@@ -3,8 +3,10 @@
 The aggregation state lives in the query's checkpoint folder, so a stopped
 and restarted query resumes from its last committed batch and neither loses
 nor double-counts a file.  After each batch the complete current report
-(one row per key, small whatever the log size) replaces the report table;
-a batch that is replayed after a failure rewrites the same rows.
+(one row per key, small whatever the log size) becomes the next version of
+the report table, which :func:`adlens.sources.store.read_latest` reads; a
+batch that is replayed after a failure stores the same rows again.  A running
+query keeps its last ``KEPT_VERSIONS`` versions.
 """
 
 from __future__ import annotations
@@ -17,11 +19,19 @@ from pyspark.sql.streaming import StreamingQuery
 from adlens.operators.funnel import funnel_by_city
 from adlens.operators.regions import region_counts_raw
 from adlens.schema import LOG_SCHEMA
+from adlens.sources.store import remove_version, write_version
 
 
-def _replace_report(table_path: str) -> Callable[[DataFrame, int], None]:
+KEPT_VERSIONS = 10
+
+
+def _store_report(table_path: str) -> Callable[[DataFrame, int], None]:
+    written: list[str] = []
+
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+        written.append(write_version(batch, table_path))
+        if len(written) > KEPT_VERSIONS:
+            remove_version(batch.sparkSession, written.pop(0))
 
     return write
 
@@ -31,7 +41,7 @@ def _start(
 ) -> StreamingQuery:
     writer = (
         report.writeStream.outputMode("complete")
-        .foreachBatch(_replace_report(table_path))
+        .foreachBatch(_store_report(table_path))
         .option("checkpointLocation", checkpoint_path)
         .queryName(name)
     )

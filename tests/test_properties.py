@@ -139,6 +139,6 @@ def test_app_lookup_against_brute_force(spark, out_dir):
 def test_command_line_runs_a_job(spark, capsys):
     from adlens.cli import jobs, main
 
-    assert "city_funnel_report" in jobs() and "store_raw_log" not in jobs()
+    assert "city_funnel_report" in jobs() and "store_text_log" not in jobs()
     main(["funnel_by_province", os.path.join(data_root(), "sf0.001")])
     assert "funnel_by_province:" in capsys.readouterr().out

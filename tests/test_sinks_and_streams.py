@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from adlens.operators.funnel import funnel_by_city
 from adlens.plans import identity, ingest, reports
-from adlens.sources.store import upsert_lookup
+from adlens.sources.store import read_latest, upsert_lookup, write_day_snapshot, write_version
 from adlens.streaming.reports import run_to_completion, start_city_funnel_stream
 from log_tables import data_root
 
@@ -84,7 +84,7 @@ def test_city_funnel_stream_survives_restarts(spark, out_dir):
         run_to_completion(start_city_funnel_stream(spark, incoming, report, checkpoint))
     # A restart with no new files changes nothing.
     run_to_completion(start_city_funnel_stream(spark, incoming, report, checkpoint))
-    streamed = spark.read.parquet(report)
+    streamed = read_latest(spark, report)
     batch = funnel_by_city(spark.read.parquet(os.path.join(data_dir, "adlog.parquet")))
     key = ["provincename", "cityname"]
     assert streamed.count() == batch.count()
@@ -123,19 +123,43 @@ def test_region_stream_over_text_files(spark, out_dir):
         with open(os.path.join(incoming, f"part-{i}.txt"), "w", encoding="utf-8") as handle:
             handle.write("\n".join(part) + "\n")
         run_to_completion(start_region_counts_stream(spark, incoming, report, checkpoint, fmt="text"))
-    streamed = _rows(spark.read.parquet(report).select("ct", "provincename", "cityname"))
+    streamed = _rows(read_latest(spark, report).select("ct", "provincename", "cityname"))
     batch = _rows(region_counts_raw(spark.read.text(incoming).withColumnRenamed("value", "line")))
     assert streamed == batch
 
 
-def test_interrupted_replacement_is_finished_by_next_run(spark, out_dir):
-    from adlens.sources.store import read_table_if_exists, replace_table
-
+def test_interrupted_update_leaves_the_table_as_it_was(spark, out_dir):
     path = os.path.join(out_dir, "table")
-    old = spark.createDataFrame([("a", 1)], "k string, v int")
-    new = spark.createDataFrame([("a", 2), ("b", 3)], "k string, v int")
-    replace_table(old, path)
-    # Simulate a run that stopped after writing its staging copy.
-    new.write.mode("overwrite").parquet(path + "._staging")
-    assert _rows(read_table_if_exists(spark, path)) == [("a", 2), ("b", 3)]
-    assert not os.path.exists(path + "._staging")
+    write_version(spark.createDataFrame([("a", 1)], "k string, v int"), path)
+    stopped = write_version(spark.createDataFrame([("a", 2)], "k string, v int"), path)
+    # A run that stopped before its commit has left no success marker.
+    os.remove(os.path.join(stopped.removeprefix("file:"), "_SUCCESS"))
+    assert _rows(read_latest(spark, path)) == [("a", 1)]
+    write_version(spark.createDataFrame([("b", 3)], "k string, v int"), path)
+    assert _rows(read_latest(spark, path)) == [("b", 3)]
+
+
+def test_day_snapshot_touches_only_its_own_cells(spark, out_dir):
+    path = os.path.join(out_dir, "snapshots")
+    seed = spark.createDataFrame(
+        [("u", "old", "2026-11-01"), ("u", "old", "2026-11-02"), ("v", "old", "2026-11-02")],
+        "user_key string, tags string, day string",
+    ).withColumn("day", F.col("day").cast("date"))
+    for value in ("first", "second"):
+        cells = spark.createDataFrame([("u", value), ("w", value)], "user_key string, tags string")
+        store = write_day_snapshot(spark, path, cells, "2026-11-02", seed=seed)
+        assert _rows(store.select(F.col("day").cast("string"), "user_key", "tags")) == [
+            ("2026-11-01", "u", "old"), ("2026-11-02", "u", value), ("2026-11-02", "v", "old"), ("2026-11-02", "w", value),
+        ]
+
+
+def test_text_files_become_the_typed_log(spark, tmp_path):
+    # Made-up lines: field i holds i, one line is too short, one has a field too many.
+    line = ",".join(str(i) for i in range(85))
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "a.txt").write_text(f"{line}\nshort,line\n")
+    (tmp_path / "raw" / "b.txt").write_text(f"{line},extra\n")
+    ingest.store_text_log(spark, str(tmp_path / "raw"), str(tmp_path / "adlog.parquet"))
+    stored = spark.sql("SELECT * FROM logs").collect()
+    assert [[float(value) for value in row] for row in stored] == [[float(i) for i in range(85)]] * 2
+    assert reports.funnel_by_province(spark, str(tmp_path)).count() == 1
