@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.ids import all_user_ids, has_device_id
+from adlens.operators.chunks import sorted_chunks
 from adlens.operators.graph import string_components
 
 
@@ -52,23 +53,14 @@ def attach_component(occurrences: DataFrame, components: DataFrame) -> DataFrame
     return occurrences.join(components, "id").select(*occurrences.columns, "component")
 
 
-MEMBER_PREFIX = 4
-
-
-def component_members(components: DataFrame, prefix_len: int = MEMBER_PREFIX) -> DataFrame:
-    """``user_key, members, size``: the sorted distinct ids of each component.
-
-    Ids are sorted in chunks per (component, id prefix) across tasks; each
-    component then concatenates its chunks in prefix order, which is id order.
-    """
-    chunks = components.groupBy(
-        F.col("component").alias("user_key"), F.substring("id", 1, prefix_len).alias("_prefix")
-    ).agg(F.array_sort(F.collect_list("id")).alias("_ids"), F.count(F.lit(1)).alias("_n"))
+def component_members(components: DataFrame) -> DataFrame:
+    """``user_key, members, size``: the sorted distinct ids of each component."""
+    chunks = sorted_chunks(components.select(F.col("component").alias("user_key"), "id"), "user_key", "id").select(
+        "user_key", F.struct("chunk", F.col("entries.id").alias("ids")).alias("part")
+    )
+    members = F.flatten(F.array_sort(F.collect_list("part"))["ids"])
     return chunks.groupBy("user_key").agg(
-        F.flatten(
-            F.transform(F.array_sort(F.collect_list(F.struct("_prefix", "_ids"))), lambda c: c["_ids"])
-        ).alias("members"),
-        F.sum("_n").cast("bigint").alias("size"),
+        members.alias("members"), F.sum(F.size("part.ids")).cast("bigint").alias("size")
     )
 
 

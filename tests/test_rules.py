@@ -245,23 +245,39 @@ def test_literal_app_tags_and_placeholder_counts(spark):
     assert counts[("TM: 861", "未知区域")] == 2
 
 
-def test_chunked_rendering_keeps_code_point_order(spark):
+def test_rendering_keeps_code_point_order(spark):
     from adlens.operators.identity import component_members
-    from adlens.operators.profiles import format_profiles, ordered_text
+    from adlens.operators.profiles import format_profiles
 
-    tags = ["", "A", "AB", "ABCD", "ABCDA", "ABCDE", "ABC", "B", "Z", "é", "中", "中a", "\U0001F600", "￿", "a", "ZZZZZ"]
+    tags = ["A", "AB", "ABCD", "ABCDA", "ABCDE", "ABC", "B", "Z", "é", "中", "中a", "\U0001F600", "\uffff", "a", "ZZZZZ", ""]
     profile = spark.createDataFrame([("u", t, i + 1) for i, t in enumerate(tags)], "user_key string, tag string, cnt long")
-    for prefix_len in (1, 2, 4):
-        body = ordered_text(profile, F.col("tag"), "|", prefix_len).first().body
-        assert body == "|".join(sorted(tags))
-    rendered = format_profiles(profile.where(F.col("tag") != "")).first().tags
-    expected = ",".join(f"{t}:{tags.index(t) + 1}" for t in sorted(t for t in tags if t))
-    assert rendered == expected
+    assert format_profiles(profile).first().tags == ",".join(f"{t}:{tags.index(t) + 1}" for t in sorted(tags))
     ids = spark.createDataFrame([(t, "c") for t in tags], "id string, component string")
-    members = component_members(ids, prefix_len=2).first()
+    members = component_members(ids).first()
     assert members.members == sorted(tags) and members.size == len(tags)
 
 
+def test_a_giant_profile_is_rendered_in_several_chunks(spark):
+    """Ids that share a long prefix, as the device numbers of one maker do, are still spread."""
+    from adlens.operators.chunks import sorted_chunks
+    from adlens.operators.identity import component_members
+    from adlens.operators.profiles import format_profiles, profile_lines
+
+    ids = [f"TM86000000{i:05d}" for i in range(2000)]
+    profile = spark.createDataFrame([("u", t, 1) for t in reversed(ids)] + [("v", "x", 2)], "user_key string, tag string, cnt long")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        chunks = sorted_chunks(profile, "user_key", "tag").where("user_key = 'u'").selectExpr("size(entries) n").collect()
+        assert len(chunks) > 3 and max(row.n for row in chunks) < 1000 and sum(row.n for row in chunks) == 2000
+        rendered = dict(format_profiles(profile).collect())
+        assert rendered == {"u": ",".join(f"{t}:1" for t in ids), "v": "x:2"}
+        assert dict(profile_lines(profile.where("user_key = 'v'")).collect()) == {"v": "(v,List((x,2)))"}
+        members = component_members(profile.selectExpr("tag AS id", "user_key AS component"))
+        assert {row.user_key: (row.members, row.size) for row in members.collect()} == {"u": (ids, 2000), "v": (["x"], 1)}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_id_scheme_prefixes_for_hashed_ids(spark):
     # Made-up hashed ids, one column set per row.
     log = log_rows(spark, [
