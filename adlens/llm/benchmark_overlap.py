@@ -1,10 +1,11 @@
-"""Benchmark passages in training texts, found by spaced seeds.
+"""Benchmark passages in training texts, replaced words included.
 
-A seed is a mask over neighbouring words that ignores some of them, so a
-passage is still found when words at the ignored places were replaced.  The
-benchmark's seed hashes are looked up at every place of every text.  Each hit
-fixes how passage and text line up; the whole passage is then compared word by
-word along that line.
+A place that agrees with an item in a given share of its words has some words
+in a row that are all equal, since the replaced words can't break up every
+run.  How long that run is at least follows from the share.  The hashes of all
+runs of that length in the benchmark are looked up at every place of every
+text.  Each hit fixes how item and text line up; the whole item is then
+compared word by word along that line.
 
 The benchmark is taken in blocks of bounded size, and each block meets all
 texts, so the texts are never shuffled.
@@ -22,61 +23,81 @@ from pyspark.sql import functions as F
 
 from adlens.llm.words import Words, mix, slices
 
-MASKS = ("11101011", "1101100111", "10110111")
 BLOCK_BYTES = 4 << 20
 TABLE_BITS = 22
+COMPARED_WORDS = 1 << 20
 
 
-def _seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
-    """The hash of the words that the mask selects, at each place where it fits."""
-    n = len(hashes) - len(mask) + 1
-    total = np.full(max(n, 0), int(mask, 2), dtype=np.uint64)
-    for i, used in enumerate(mask):
-        if used == "1" and n > 0:
-            total = total * np.uint64(0x9E3779B97F4A7C15) + hashes[i : i + n]
+def _sure_run(words: int, least: int, similarity: float) -> int:
+    """How many equal words in a row every reported place of an item with so many words has."""
+    # A longer stretch has a half with the same share, so twice the least length is enough to look at.
+    least = min(least, words)
+    lengths = np.arange(least, min(words, 2 * least) + 1)
+    replaced = np.floor((1 - similarity) * lengths + 1e-9)
+    return max(1, int(np.ceil((lengths - replaced) / (replaced + 1)).min()))
+
+
+def _seeds(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The hash of every run of ``size`` words."""
+    n = len(hashes) - size + 1
+    total = np.full(max(n, 0), size, dtype=np.uint64)
+    for i in range(size if n > 0 else 0):
+        total = total * np.uint64(0x9E3779B97F4A7C15) + hashes[i : i + n]
     return mix(total)
 
 
-def _best_run(equal: np.ndarray, similarity: float) -> tuple[int, int]:
-    """The run with the most equal words above the required share."""
-    sums = np.concatenate([[0.0], np.cumsum(np.where(equal, 1 - similarity, -similarity) + 1e-9)])
-    lowest = np.minimum.accumulate(sums)
-    end = int(np.argmax(sums - lowest))
-    return int(np.argmin(sums[: end + 1])), end
+def _best_stretches(equal: np.ndarray, inside: np.ndarray, least: int, similarity: float) -> tuple[np.ndarray, ...]:
+    """For each line its best stretch of at least ``least`` words, and whether that has the required share.
+
+    The best stretch has the most equal words above the share.  Words that
+    aren't ``inside`` the text are never part of one that has it.
+    """
+    worth = np.where(equal, 1 - similarity, -similarity) + 1e-9
+    sums = np.zeros((len(equal), equal.shape[1] + 1))
+    np.cumsum(np.where(inside, worth, -2.0 * equal.shape[1]), axis=1, out=sums[:, 1:])
+    gain = sums[:, least:] - np.minimum.accumulate(sums[:, : sums.shape[1] - least], axis=1)
+    end = np.argmax(gain, axis=1)
+    before = np.arange(gain.shape[1]) <= end[:, None]
+    start = np.argmin(np.where(before, sums[:, : gain.shape[1]], np.inf), axis=1)
+    return start, end + least, gain[np.arange(len(gain)), end] >= 0
 
 
 class Passages:
     """The words and seeds of a block of benchmark items."""
 
-    def __init__(self, ids: np.ndarray, texts: pa.Array) -> None:
+    def __init__(self, ids: np.ndarray, texts: pa.Array, least: int, similarity: float) -> None:
         words = Words(texts)
         self.ids = ids
         self.words = [words.hashes[a:b] for a, b in zip(words.first, words.first[1:], strict=False)]
-        found = [
-            (seed, item, at)
-            for item, hashes in enumerate(self.words)
-            for mask in MASKS
-            for at, seed in enumerate(_seeds(hashes, mask).tolist())
-        ]
-        found.sort()
-        seeds, items, places = zip(*found, strict=True) if found else ((), (), ())
-        self.seeds = np.array(seeds, dtype=np.uint64)
-        self.items, self.places = np.array(items, dtype=np.int64), np.array(places, dtype=np.int64)
+        sizes = [_sure_run(len(x), least, similarity) if len(x) else 0 for x in self.words]
+        self.sizes = sorted({x for x in sizes if x})
+        found = [_seeds(x, size) if size else x for x, size in zip(self.words, sizes, strict=True)]
+        seeds = np.concatenate([np.zeros(0, np.uint64), *found])
+        order = np.argsort(seeds, kind="stable")
+        self.seeds = seeds[order]
+        self.items = np.repeat(np.arange(len(found)), [len(x) for x in found])[order]
+        self.places = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(x)) for x in found)])[order]
         self.table = np.zeros(1 << TABLE_BITS, dtype=bool)
         self.table[(self.seeds >> np.uint64(64 - TABLE_BITS)).astype(np.int64)] = True
 
-    def lines(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hits of all masks: the word where an item would start, and the item's number."""
-        starts, items = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for mask in MASKS:
-            seeds = _seeds(hashes, mask)
+    def lines(self, words: Words) -> np.ndarray:
+        """The distinct lines of all hits, by item: the item's number, the text's, and the word where the item would start."""
+        found = [np.zeros((3, 0), np.int64)]
+        for size in self.sizes:
+            seeds = _seeds(words.hashes, size)
             at = np.flatnonzero(self.table[(seeds >> np.uint64(64 - TABLE_BITS)).astype(np.int64)])
+            text = np.searchsorted(words.first, at, side="right") - 1
+            whole = at + size <= words.first[text + 1]
+            at, text = at[whole], text[whole]
             low, high = (np.searchsorted(self.seeds, seeds[at], side=side) for side in ("left", "right"))
             times = high - low
             hit = np.repeat(low, times) + np.arange(int(times.sum())) - np.repeat(np.cumsum(times) - times, times)
-            starts.append(np.repeat(at, times) - self.places[hit])
-            items.append(self.items[hit])
-        return np.concatenate(starts), np.concatenate(items)
+            found.append(np.stack([self.items[hit], np.repeat(text, times), np.repeat(at, times) - self.places[hit]]))
+        lines = np.concatenate(found, axis=1)
+        lines = lines[:, np.lexsort(lines[::-1])]
+        new = np.ones(lines.shape[1], dtype=bool)
+        new[1:] = (lines[:, 1:] != lines[:, :-1]).any(axis=0)
+        return lines[:, new]
 
 
 def _overlaps(
@@ -84,23 +105,26 @@ def _overlaps(
 ) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words = Words(batch.column("text"))
-        starts, items = passages.lines(words.hashes)
-        rows = []
-        for start, item in sorted(set(zip(starts.tolist(), items.tolist(), strict=True))):
-            passage = passages.words[item]
-            # A line may cross the end of a text, so each text it touches is compared by itself.
-            text = int(np.searchsorted(words.first, max(start, 0), side="right")) - 1
-            while text < len(words) and words.first[text] < start + len(passage):
-                low, high = max(start, int(words.first[text])), min(start + len(passage), int(words.first[text + 1]))
-                if high > low:
-                    equal = words.hashes[low:high] == passage[low - start : high - start]
-                    a, b = _best_run(equal, similarity)
-                    if b - a >= min(least, len(passage)):
-                        at = low + a - int(words.first[text])
-                        rows.append((text, int(passages.ids[item]), at, at + b - a, int(equal[a:b].sum()), len(passage)))
-                text += 1
-        if rows:
-            text, item, start, end, equal, length = np.array(sorted(set(rows))).T
+        items, texts, starts = passages.lines(words)
+        rows = [np.zeros((6, 0), np.int64)]
+        edges = np.flatnonzero(np.diff(items, prepend=-1, append=-1)) if len(items) else []
+        for low, high in zip(edges, edges[1:], strict=False):
+            passage = passages.words[items[low]]
+            step = max(1, COMPARED_WORDS // len(passage))
+            for at in range(low, high, step):
+                text, start = texts[at : min(high, at + step)], starts[at : min(high, at + step)]
+                place = start[:, None] + np.arange(len(passage))
+                inside = (place >= words.first[text][:, None]) & (place < words.first[text + 1][:, None])
+                equal = inside & (words.hashes[np.clip(place, 0, len(words.hashes) - 1)] == passage)
+                a, b, good = _best_stretches(equal, inside, min(least, len(passage)), similarity)
+                sums = np.cumsum(np.pad(equal, ((0, 0), (1, 0))), axis=1)
+                line = np.arange(len(text))
+                first = start - words.first[text]
+                item, length = np.full((2, len(text)), [[passages.ids[items[low]]], [len(passage)]])
+                rows.append(np.stack([text, item, first + a, first + b, sums[line, b] - sums[line, a], length])[:, good])
+        found = np.unique(np.concatenate(rows, axis=1), axis=1)
+        if found.shape[1]:
+            text, item, start, end, equal, length = found
             yield pa.record_batch(
                 [batch.column("doc_id").take(pa.array(text)), item, start, end, equal, length],
                 names=["doc_id", "item_id", "start_word", "end_word", "equal_words", "item_words"],
@@ -117,9 +141,9 @@ def benchmark_overlaps(
     Returns ``doc_id``, ``item_id``, ``start_word`` and ``end_word`` in the
     text, ``equal_words`` and ``item_words``.
 
-    Null and empty texts and items have no overlaps, nor do items with fewer
-    words than the shortest mask.  Items without an id are ignored.  Repeated
-    rows are reported as often as they occur.  Other columns are ignored.
+    Null and empty texts and items have no overlaps.  Items without an id are
+    ignored.  Repeated rows are reported as often as they occur.  Other columns
+    are ignored.
     """
     spark = docs.sparkSession
     schema = "doc_id long, item_id long, start_word long, end_word long, equal_words long, item_words long"
@@ -131,7 +155,7 @@ def benchmark_overlaps(
     found = [spark.createDataFrame([], schema)]
     for i in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == i).toArrow()
-        passages = Passages(block.column("item_id").to_numpy(), block.column("text").combine_chunks())
+        passages = Passages(block.column("item_id").to_numpy(), block.column("text").combine_chunks(), least, similarity)
         search = partial(_overlaps, passages=passages, least=least, similarity=similarity)
         found.append(docs.mapInArrow(search, schema))
     return reduce(DataFrame.unionByName, found)
