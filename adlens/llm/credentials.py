@@ -3,9 +3,9 @@
 Some parts of a credential give themselves away: a value assigned to a name
 such as ``password``, a cloud access key id, a long hexadecimal string.  Others
 mean little alone: a user name, a random-looking word, an address.  Such weak
-parts are reported only where complementary parts lie within the same scope, a
-stretch of ``SCOPE`` characters: an interval join of identifiers, secrets and
-endpoints, written as windows over character ranges.
+parts are reported only where complementary parts lie within the same scope,
+with at most ``SCOPE`` characters between them: an interval join of identifiers,
+secrets and endpoints, written as a window over the ends of all parts.
 """
 
 from __future__ import annotations
@@ -111,14 +111,20 @@ def find_credentials(docs: DataFrame) -> DataFrame:
         "part.length",
         "part.counts",
     ).withColumn("start", F.col("end") - F.col("length"))
+    # Each part stands where it starts, and again where its scope ends, to look back at all that started by then.
+    ends = placed.withColumn("looks", F.explode(F.array(F.lit(False), F.lit(True)))).withColumn(
+        "at", F.when(F.col("looks"), F.col("end") + SCOPE).otherwise(F.col("start"))
+    )
 
     def within_scope(role: str) -> Column:
         kinds = [i for i, kind in enumerate(KINDS) if kind.role == role]
-        near = Window.partitionBy("row").orderBy("start").rangeBetween(-SCOPE, SCOPE)
-        return F.coalesce(F.max(F.col("kind").isin(kinds) & F.col("counts")).over(near), F.lit(False))
+        started = Window.partitionBy("row").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        last = F.max(F.when(F.col("kind").isin(kinds) & F.col("counts") & ~F.col("looks"), F.col("end"))).over(started)
+        return F.coalesce(last >= F.col("start") - SCOPE, F.lit(False))
 
     reported = (
-        placed.withColumns({role: within_scope(role) for role in ("identifier", "secret", "endpoint")})
+        ends.withColumns({role: within_scope(role) for role in ("identifier", "secret", "endpoint")})
+        .where("looks")
         .withColumn(
             "counts",
             F.col("counts")
