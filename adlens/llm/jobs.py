@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,15 @@ from pyspark.sql import functions as F
 from adlens.llm.benchmark_overlap import benchmark_overlaps
 from adlens.llm.class_language_model import class_model_scores
 from adlens.llm.credentials import find_credentials
+from adlens.llm.importance_sampling import importance_sample
 from adlens.llm.labelled import in_fold
 from adlens.llm.near_duplicates import near_duplicates
 from adlens.llm.quality import quality_scores
 from adlens.llm.repeated_passages import remove_repeated_passages
 from adlens.llm.source_mixing import mix_sources
+from adlens.llm.subword_tokens import subword_tokens
 from adlens.llm.toxicity import toxicity_scores
+from adlens.llm.vector_clusters import cluster_vectors
 from adlens.llm.vector_search import nearest_neighbours
 from adlens.llm.web_archive import read_archives, write_archives
 from adlens.settings import shared_dir
@@ -102,3 +106,35 @@ def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of 200 bytes that the corpus repeats."""
     return remove_repeated_passages(read_table(spark, data_dir, "documents"), length=200).drop("kept")
+
+
+def tokenised_documents(spark: SparkSession, data_dir: str, vocabulary_file: str | None = None) -> DataFrame:
+    """Digests of each document's tokens and of the text decoded from them.
+
+    The vocabulary is ``word_bpe_49k.json`` in the folder ``TOKENIZER_DIR`` unless a file is given.
+    """
+    vocabulary_file = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokens = subword_tokens(read_table(spark, data_dir, "documents"), vocabulary_file)
+    return tokens.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A twentieth of the documents, drawn by their resemblance to the benchmark texts."""
+    return importance_sample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with one of 16 clusters."""
+    return cluster_vectors(read_table(spark, data_dir, "embeddings")).select(
+        "vec_id",
+        "cluster",
+        "distance",
+        "cluster_inertia",
+        "inertia",
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )
