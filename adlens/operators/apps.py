@@ -31,9 +31,12 @@ def fill_app_name(log: DataFrame, dictionary: DataFrame, raw_col: str | None = N
 
     ``dictionary`` is unique on ``appid``.  With ``raw_col`` the original name is kept in it.
     """
-    joined = log.join(
-        _lookup(dictionary), F.coalesce(log["appid"], F.lit("")) == F.col("_dict_appid"), "left"
-    )
+    # Only blank names meet the dictionary; the others get keys that match nothing and
+    # spread by name.  No earlier shuffle has arranged these keys, so adaptive execution
+    # can split those of a popular app.
+    blank, name = blank_app_name(log["appname"]), F.coalesce(log["appname"], F.lit(""))
+    wanted = F.when(blank, F.concat(F.lit("="), F.coalesce(log["appid"], F.lit("")))).otherwise(F.concat(F.lit("#"), name))
+    joined = log.join(_lookup(dictionary), wanted == F.concat(F.lit("="), F.col("_dict_appid")), "left")
     original = F.coalesce(F.col("appname"), F.lit(""))
     if raw_col:
         joined = joined.withColumn(raw_col, original)

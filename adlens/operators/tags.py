@@ -29,6 +29,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -155,6 +156,16 @@ def custom_family(tagger: Tagger) -> Column:
     return F.transform(tagger(), lambda t: tag(t["tag"], t["weight"]))
 
 
+def pandas_tagger(function: Callable[..., pd.Series], *columns: str) -> Tagger:
+    """A tagger for ``custom`` from a function over pandas series of log columns.
+
+    The function returns a series with a list of tag texts for each row, which
+    get weight 1.  It runs on Arrow batches, next to the built-in families.
+    """
+    tags = F.pandas_udf(function, "array<string>")
+    return lambda: F.transform(tags(*columns), lambda text: F.struct(text.alias("tag"), F.lit(1).alias("weight")))
+
+
 def enrich(log: DataFrame, dictionary: DataFrame, cells: DataFrame, fill_names: bool = True) -> DataFrame:
     """Join the lookups that tagging needs: app names and the cell areas of each row."""
     if fill_names:

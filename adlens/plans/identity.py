@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from adlens.operators import identity, profiles
 from adlens.operators.graph import connected_components as long_components
 from adlens.plans import inputs
+from adlens.plans.ingest import store_text_log
 from adlens.plans.sql_parts import ALL_IDS_SQL, HAS_ID_SQL
 from adlens.plans.tagging import row_tags_sql
 from adlens.settings import checkpointed, fresh_dir
+from adlens.sources.dictionary import read_dictionary_text, scan_dictionary_text
+from adlens.sources.rawlog import read_word_list
 from adlens.sources.store import write_day_snapshot
 from adlens.tables import read_table
 
@@ -55,6 +58,21 @@ def unified_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.unified_profiles(log, dictionary, stop_words, cells, components)
 
 
+def profiles_from_text_files(
+    spark: SparkSession, text_dir: str, dictionary_file: str, stop_word_file: str, data_dir: str, path: str
+) -> DataFrame:
+    """Unified profiles from text files: a folder of raw log lines, the app dictionary and the stop words.
+
+    The typed log is stored at ``path``, which must not exist yet.  Business
+    areas come from the cell cache and the geocoder replies of ``data_dir``.
+    """
+    log = store_text_log(spark, text_dir, path)
+    dictionary = scan_dictionary_text(read_dictionary_text(spark, dictionary_file))
+    stop_words = read_word_list(spark, stop_word_file)
+    components = identity.resolve_identities(log)
+    return profiles.unified_profiles(log, dictionary, stop_words, inputs.cells(spark, data_dir), components)
+
+
 def format_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each resolved identity's tag counts rendered as one ``tag:count,...`` string."""
     return profiles.format_profiles(unified_profiles(spark, data_dir))
@@ -96,6 +114,12 @@ def component_key_changes(spark: SparkSession, data_dir: str, day: str | dt.date
     return old.join(now, F.col("old_key") == F.col("_id"), "left").select("old_key", "new_key")
 
 
+def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag counts of each user over all stored days, with old profile keys brought to today's."""
+    stored = read_table(spark, data_dir, "profile_store").select("user_key", "day", "tags")
+    return profiles.profile_history(stored, connected_components(spark, data_dir))
+
+
 # Members are sorted in chunks of ids that share their bits above this many low bits.
 MEMBER_RANGE_BITS = 20
 
@@ -156,30 +180,30 @@ components(id, component) USING KEY (id) AS (
 )"""
 
 
-_IDENTITY_COMPONENTS_CTE = f"""{IDENTITY_ROWS_CTE},
+IDENTITY_COMPONENTS_CTE = f"""{IDENTITY_ROWS_CTE},
 {components_cte('SELECT DISTINCT ids[1] AS src, unnest(ids) AS dst FROM id_rows')}"""
 
 CONNECTED_COMPONENTS_SQL = f"""
-WITH RECURSIVE {_IDENTITY_COMPONENTS_CTE}
+WITH RECURSIVE {IDENTITY_COMPONENTS_CTE}
 SELECT id, component FROM components"""
 
 ATTACH_COMPONENT_SQL = f"""
-WITH RECURSIVE {_IDENTITY_COMPONENTS_CTE}
+WITH RECURSIVE {IDENTITY_COMPONENTS_CTE}
 SELECT v.sessionid, (v.i - 1)::INTEGER AS pos, v.ids[v.i] AS id, v.i = 1 AS is_first, c.component
 FROM (SELECT sessionid, ids, i FROM id_rows, range(1, len(ids) + 1) r(i)) v
 JOIN components c ON c.id = v.ids[v.i]"""
 
 COMPONENT_MEMBERS_SQL = f"""
-WITH RECURSIVE {_IDENTITY_COMPONENTS_CTE}
+WITH RECURSIVE {IDENTITY_COMPONENTS_CTE}
 SELECT component AS user_key, list_sort(list(id)) AS members, count(*)::BIGINT AS size
 FROM components GROUP BY component"""
 
 COMPONENT_SIZES_SQL = f"""
-WITH RECURSIVE {_IDENTITY_COMPONENTS_CTE},
+WITH RECURSIVE {IDENTITY_COMPONENTS_CTE},
 sizes AS (SELECT component, count(*)::BIGINT AS size FROM components GROUP BY component)
 SELECT size, count(*)::BIGINT AS components, (size * count(*))::BIGINT AS ids FROM sizes GROUP BY size"""
 
-_UNIFIED_CTE = f"""{_IDENTITY_COMPONENTS_CTE},
+_UNIFIED_CTE = f"""{IDENTITY_COMPONENTS_CTE},
 {row_tags_sql(key='first_id', where=HAS_ID_SQL, extra_cols=f'({ALL_IDS_SQL}) AS row_ids, ({ALL_IDS_SQL})[1] AS first_id')},
 id_tags AS (SELECT first_id AS key, unnest(row_ids) AS tag, 0 AS weight FROM tagged_rows),
 every_tag AS (SELECT * FROM all_tags UNION ALL SELECT * FROM id_tags),
@@ -217,6 +241,17 @@ UNION ALL
 SELECT user_key, day, tags FROM profile_store s
 WHERE NOT (s.day = {_SNAPSHOT_DAY_SQL} AND s.user_key IN (SELECT user_key FROM new_cells))"""
 
+PROFILE_HISTORY_SQL = rf"""
+WITH RECURSIVE {IDENTITY_COMPONENTS_CTE},
+entries AS (
+  SELECT coalesce(c.component, s.user_key) AS user_key, s.day,
+         unnest(regexp_extract_all(s.tags, '(?s)(.*?):([0-9]{{1,18}})(?:,|\z)', 1)) AS tag,
+         unnest(regexp_extract_all(s.tags, '(?s)(.*?):([0-9]{{1,18}})(?:,|\z)', 2)) AS cnt
+  FROM profile_store s LEFT JOIN components c ON c.id = s.user_key
+)
+SELECT user_key, tag, sum(CAST(cnt AS BIGINT))::BIGINT AS cnt, min(day) AS first_day, max(day) AS last_day
+FROM entries GROUP BY 1, 2"""
+
 _GRAPH_COMPONENTS_CTE = components_cte(
     "SELECT src, dst FROM graph_edges UNION ALL SELECT id, id FROM graph_vertices"
 )

@@ -176,7 +176,7 @@ def report_table_readback(spark: SparkSession, data_dir: str) -> DataFrame:
     table = "region_counts_" + uuid.uuid4().hex[:12]
     region_counts_jdbc_report(spark, data_dir, table)
     url, props = report_database(spark)
-    stored = scan_jdbc(spark, url, table, props)
+    stored = scan_jdbc(spark, url, table, props, split_by="ct")
     return stored.select(
         F.col("ct").cast("bigint").alias("ct"),
         F.col("provincename").cast("string").alias("provincename"),

@@ -3,8 +3,9 @@
 A reply body is one JSON document.  It is *usable* when ``status``, read as
 text, is a nonzero integer and ``regeocode`` is a non-empty object.  Lists in
 the reply are irregular (``[]``, ``[[]]``, non-object elements, nameless
-objects), so replies are read as variants, whose elements are judged by their
-own type: a single odd element never voids its neighbours.
+objects), so each value is judged by its own type: a single odd element never
+voids its neighbours.  Values are taken from the text of the body itself, which
+keeps the order of keys; of a repeated key the first value counts.
 """
 
 from __future__ import annotations
@@ -12,31 +13,45 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_POI = "name string, businessarea string, type string"
 
+def _json(document: Column, path: str) -> Column:
+    """The value at ``path`` as JSON text: a string keeps its quotes, which tell it from an object's text."""
+    return F.get_json_object(F.concat(F.lit("["), document, F.lit("]")), "$[*]" + path)
 
-def _inside(value: Column, path: str, kind: str = "variant") -> Column:
-    return F.try_variant_get(value, path, kind)
 
+def _is_one_document(text: Column) -> Column:
+    """Whether the text is exactly one JSON value: it must fit both into an object and into an array."""
+    keys = F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit("}")))
+    return (F.size(keys) == 1) & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
 
-def _is_object(value: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT<"), F.lit(False))
+
+def _objects(values: Column) -> Column:
+    """The JSON texts of those elements of a JSON array that are objects."""
+    texts = F.from_json(values, "array<string>")
+    # Variants know the type of each element, but refuse arrays in which an object repeats a key.
+    # There, a string that holds the text of an object passes for one.
+    variants = F.try_variant_get(F.try_parse_json(values), "$", "array<variant>")
+
+    def is_object(text: Column, i: Column) -> Column:
+        by_type = F.schema_of_variant(F.get(variants, i)).startswith("OBJECT<")
+        return F.coalesce(by_type, F.json_object_keys(text).isNotNull())
+
+    return F.coalesce(F.filter(texts, is_object), F.array().cast("array<string>"))
 
 
 def parse_replies(replies: DataFrame, body_col: str = "body") -> DataFrame:
-    """Add ``usable`` and the ``regeocode`` object (a variant) to each reply row.
+    """Add ``usable`` and the JSON text ``regeocode`` to each reply row.
 
     Malformed JSON, more than one document, a zero or non-integer status, and a
     missing, empty or non-object ``regeocode`` make a reply unusable.
     """
-    # Within brackets, text after the document is an error or a second element.
-    documents = F.try_parse_json(F.concat(F.lit("["), F.col(body_col), F.lit("]")))
-    regeocode = _inside(documents, "$[0].regeocode")
+    body = F.col(body_col)
+    regeocode = _json(body, ".regeocode")
     usable = (
-        _inside(documents, "$[1]").isNull()
-        & _inside(documents, "$[0].status", "string").rlike(r"\A[+-]?0*[1-9][0-9]*\z")
-        & _is_object(regeocode)
-        & (F.schema_of_variant(regeocode) != "OBJECT<>")
+        _is_one_document(body)
+        & F.get_json_object(body, "$.status").rlike(r"\A[+-]?0*[1-9][0-9]*\z")
+        & regeocode.startswith("{")
+        & (regeocode != "{}")
     )
     return replies.withColumn("usable", F.coalesce(usable, F.lit(False))).withColumn(
         "regeocode", F.when(F.col("usable"), regeocode)
@@ -53,15 +68,8 @@ def business_area_names(regeocode: Column) -> Column:
 
     Names are kept whole (commas and spaces included), in document order.
     """
-    elements = F.coalesce(
-        _inside(regeocode, "$.addressComponent.businessAreas", "array<variant>"), F.array().cast("array<variant>")
-    )
-    names = F.transform(
-        elements,
-        lambda e: F.when(
-            _is_object(e) & (F.schema_of_variant(_inside(e, "$.name")) == "STRING"), _inside(e, "$.name", "string")
-        ),
-    )
+    elements = _objects(_json(regeocode, ".addressComponent.businessAreas"))
+    names = F.transform(elements, lambda e: F.when(_json(e, ".name").startswith('"'), F.get_json_object(e, "$.name")))
     return F.filter(names, lambda n: n.isNotNull() & (n != F.lit("")))
 
 
@@ -79,12 +87,11 @@ def extract_pois(replies: DataFrame, keep: list[str] | None = None) -> DataFrame
     missing fields null.  Non-object elements are skipped.
     """
     keep = keep if keep is not None else ["geohash", "fetched_at"]
+    fields = [F.get_json_object("element", f"$.{name}").alias(name) for name in ("name", "businessarea", "type")]
     return (
         usable_replies(replies)
-        .select(*keep, F.explode(_inside(F.col("regeocode"), "$.pois", "array<variant>")).alias("element"))
-        .where(_is_object(F.col("element")))
-        .select(*keep, F.from_json(F.to_json("element"), _POI).alias("poi"))
-        .select(*keep, "poi.name", "poi.businessarea", "poi.type")
+        .select(*keep, F.explode(_objects(_json(F.col("regeocode"), ".pois"))).alias("element"))
+        .select(*keep, *fields)
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from adlens.functions.text import split_drop_trailing
 from adlens.operators.funnel import funnel_by_hour
 from adlens.operators.graph import large_star, small_star
+from adlens.plans.geo import poi_file_report
 from adlens.plans.identity import component_key_changes
 from adlens.schema import LOG_SCHEMA
 from adlens.sources.geocoder import extract_business_areas, extract_pois
@@ -32,6 +33,11 @@ def _reply(areas: str = "[]", pois: str = "[]") -> str:
         ('{"status":"1","regeocode":"{\\"a\\":1}"}', []),
         ('{"status":"1","regeocode":{}}', []),
         ('{"status":"0","regeocode":{"a":1}}', []),
+        ('{"status":1.0,"regeocode":{"a":1}}', []),
+        ('{"status":"1.0","regeocode":{"a":1}}', []),
+        ('{"status":1,"status":0,"regeocode":{"a":1,"a":2}}', [[]]),
+        (_reply('[{"name":"A","name":"B"}]'), [["A"]]),
+        (_reply('[{"name":"A"},"{\\"name\\":\\"C\\"}"]'), [["A"]]),
         ('{"status":"1","rege', []),
         (None, []),
     ],
@@ -48,6 +54,19 @@ def test_pois_are_objects_only(spark):
     assert [tuple(row) for row in rows] == [("c", "N", "[]", "a;b"), ("c", "M", None, None)]
 
 
+def test_arrays_in_pois_keep_their_text(spark):
+    pois = '[{"name":[{"b":1,"a":2.5}],"type":"x"},"{\\"name\\":1}"]'
+    replies = spark.createDataFrame([("c", _reply(pois=pois))], "geohash string, body string")
+    assert [row.name for row in extract_pois(replies, keep=[]).collect()] == ['[{"b":1,"a":2.5}]']
+
+
+def test_reply_files_feed_both_rankings(spark, tmp_path):
+    lines = [_reply(pois='[{"businessarea":"A","type":"x;y;;"},{"businessarea":[],"type":"x"},{"type":";"}]'), "", '{"status"']
+    (tmp_path / "replies.txt").write_text("\n".join(lines * 2) + "\n")
+    found = [tuple(row) for row in poi_file_report(spark, str(tmp_path / "replies.txt")).collect()]
+    assert found == [("businessarea", "A", 2), ("type", "x", 4), ("type", "y", 2)]
+
+
 def test_a_line_break_after_the_last_separator_is_a_piece(spark):
     row = spark.createDataFrame([("a;\n",)], "t string").select(split_drop_trailing(F.col("t"), ";")).first()
     assert row[0] == ["a", "\n"]
