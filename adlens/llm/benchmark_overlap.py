@@ -1,11 +1,11 @@
 """Benchmark passages in training texts, replaced words included.
 
-A place that agrees with an item in a given share of its words has some words
-in a row that are all equal, since the replaced words can't break up every
-run.  How long that run is at least follows from the share.  The hashes of all
-runs of that length in the benchmark are looked up at every place of every
-text.  Each hit fixes how item and text line up; the whole item is then
-compared word by word along that line.
+Fixed masks pick every fifth word, say, and ignore the words between.  A
+stretch with four replaced words has five such series, of which at least one
+has no replaced word, so some mask finds it wherever the words are replaced.
+The words that the masks pick in the benchmark are hashed together and looked
+up at every place of every text.  Each hit fixes how item and text line up; the
+whole item is then compared word by word along that line.
 
 The benchmark is taken in blocks of bounded size, and each block meets all
 texts, so the texts are never shuffled.
@@ -26,23 +26,30 @@ from adlens.llm.words import Words, mix, slices
 BLOCK_BYTES = 4 << 20
 TABLE_BITS = 22
 COMPARED_WORDS = 1 << 20
+LISTED_HITS = 1 << 20
 
 
-def _sure_run(words: int, least: int, similarity: float) -> int:
-    """How many equal words in a row every reported place of an item with so many words has."""
+def masks(words: int, least: int, similarity: float) -> dict[int, int]:
+    """Step and number of words of the masks that find every reported place of an item with so many words.
+
+    Of a stretch with ``n`` replaced words, one of the ``n + 1`` series that take
+    every word at a distance of ``n + 1`` has none of them.
+    """
+    found: dict[int, int] = {}
     # A longer stretch has a half with the same share, so twice the least length is enough to look at.
     least = min(least, words)
-    lengths = np.arange(least, min(words, 2 * least) + 1)
-    replaced = np.floor((1 - similarity) * lengths + 1e-9)
-    return max(1, int(np.ceil((lengths - replaced) / (replaced + 1)).min()))
-
-
-def _seeds(hashes: np.ndarray, size: int) -> np.ndarray:
-    """The hash of every run of ``size`` words."""
-    n = len(hashes) - size + 1
-    total = np.full(max(n, 0), size, dtype=np.uint64)
-    for i in range(size if n > 0 else 0):
-        total = total * np.uint64(0x9E3779B97F4A7C15) + hashes[i : i + n]
+    for length in range(least, min(words, 2 * least) + 1):
+        step = 1 + int((1 - similarity) * length + 1e-9)
+        found[step] = min(length // step, found.get(step, length))
+    return found
+
+
+def _seeds(hashes: np.ndarray, step: int, size: int) -> np.ndarray:
+    """The hash, at each place, of ``size`` words at a distance of ``step``."""
+    n = max(len(hashes) - (size - 1) * step, 0)
+    total = np.full(n, step << 32 | size, dtype=np.uint64)
+    for i in range(size):
+        total = total * np.uint64(0x9E3779B97F4A7C15) + hashes[i * step : i * step + n]
     return mix(total)
 
 
@@ -69,35 +76,66 @@ class Passages:
         words = Words(texts)
         self.ids = ids
         self.words = [words.hashes[a:b] for a, b in zip(words.first, words.first[1:], strict=False)]
-        sizes = [_sure_run(len(x), least, similarity) if len(x) else 0 for x in self.words]
-        self.sizes = sorted({x for x in sizes if x})
-        found = [_seeds(x, size) if size else x for x, size in zip(self.words, sizes, strict=True)]
-        seeds = np.concatenate([np.zeros(0, np.uint64), *found])
+        by_item = [masks(len(x), least, similarity) if len(x) else {} for x in self.words]
+        self.masks = sorted({mask for found in by_item for mask in found.items()})
+        found = [
+            (i, _seeds(self.words[i], step, size)) for i, own in enumerate(by_item) for step, size in own.items()
+        ]
+        seeds = np.concatenate([np.zeros(0, np.uint64), *(x for _, x in found)])
         order = np.argsort(seeds, kind="stable")
         self.seeds = seeds[order]
-        self.items = np.repeat(np.arange(len(found)), [len(x) for x in found])[order]
-        self.places = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(x)) for x in found)])[order]
+        self.items = np.repeat(np.array([i for i, _ in found], np.int64), [len(x) for _, x in found])[order]
+        self.places = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(x)) for _, x in found)])[order]
         self.table = np.zeros(1 << TABLE_BITS, dtype=bool)
         self.table[(self.seeds >> np.uint64(64 - TABLE_BITS)).astype(np.int64)] = True
 
-    def lines(self, words: Words) -> np.ndarray:
-        """The distinct lines of all hits, by item: the item's number, the text's, and the word where the item would start."""
-        found = [np.zeros((3, 0), np.int64)]
-        for size in self.sizes:
-            seeds = _seeds(words.hashes, size)
+    def lines(self, words: Words) -> Iterator[np.ndarray]:
+        """The distinct lines of some hits after the others, by item.
+
+        A line is the item's number, the text's, and the word where the item
+        would start.  Texts and items that repeat few words have far more hits
+        than words, so hits are taken in parts of bounded size.
+        """
+        for step, size in self.masks:
+            seeds = _seeds(words.hashes, step, size)
             at = np.flatnonzero(self.table[(seeds >> np.uint64(64 - TABLE_BITS)).astype(np.int64)])
             text = np.searchsorted(words.first, at, side="right") - 1
-            whole = at + size <= words.first[text + 1]
+            whole = at + (size - 1) * step < words.first[text + 1]
             at, text = at[whole], text[whole]
             low, high = (np.searchsorted(self.seeds, seeds[at], side=side) for side in ("left", "right"))
-            times = high - low
-            hit = np.repeat(low, times) + np.arange(int(times.sum())) - np.repeat(np.cumsum(times) - times, times)
-            found.append(np.stack([self.items[hit], np.repeat(text, times), np.repeat(at, times) - self.places[hit]]))
-        lines = np.concatenate(found, axis=1)
-        lines = lines[:, np.lexsort(lines[::-1])]
-        new = np.ones(lines.shape[1], dtype=bool)
-        new[1:] = (lines[:, 1:] != lines[:, :-1]).any(axis=0)
-        return lines[:, new]
+            hits = np.cumsum(high - low)
+            part = hits // LISTED_HITS
+            for places in np.split(np.arange(len(at)), np.flatnonzero(np.diff(part)) + 1):
+                times = (high - low)[places]
+                first = np.repeat(low[places] - np.cumsum(times) + times, times)
+                hit = first + np.arange(len(first))
+                start = np.repeat(at[places], times) - self.places[hit]
+                lines = np.stack([self.items[hit], np.repeat(text[places], times), start])
+                lines = lines[:, np.lexsort(lines[::-1])]
+                new = np.ones(lines.shape[1], dtype=bool)
+                new[1:] = (lines[:, 1:] != lines[:, :-1]).any(axis=0)
+                if len(new):
+                    yield lines[:, new]
+
+
+def _compare(lines: np.ndarray, words: Words, passages: Passages, least: int, similarity: float) -> Iterator[np.ndarray]:
+    """Text, item id, first and last word, equal words and item length of each line that has the required share."""
+    items, texts, starts = lines
+    edges = np.flatnonzero(np.diff(items, prepend=-1, append=-1))
+    for low, high in zip(edges, edges[1:], strict=False):
+        passage = passages.words[items[low]]
+        step = max(1, COMPARED_WORDS // len(passage))
+        for at in range(low, high, step):
+            text, start = texts[at : min(high, at + step)], starts[at : min(high, at + step)]
+            place = start[:, None] + np.arange(len(passage))
+            inside = (place >= words.first[text][:, None]) & (place < words.first[text + 1][:, None])
+            equal = inside & (words.hashes[np.clip(place, 0, len(words.hashes) - 1)] == passage)
+            a, b, good = _best_stretches(equal, inside, min(least, len(passage)), similarity)
+            sums = np.cumsum(np.pad(equal, ((0, 0), (1, 0))), axis=1)
+            line = np.arange(len(text))
+            first = start - words.first[text]
+            item, length = np.full((2, len(text)), [[passages.ids[items[low]]], [len(passage)]])
+            yield np.stack([text, item, first + a, first + b, sums[line, b] - sums[line, a], length])[:, good]
 
 
 def _overlaps(
@@ -105,23 +143,9 @@ def _overlaps(
 ) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words = Words(batch.column("text"))
-        items, texts, starts = passages.lines(words)
         rows = [np.zeros((6, 0), np.int64)]
-        edges = np.flatnonzero(np.diff(items, prepend=-1, append=-1)) if len(items) else []
-        for low, high in zip(edges, edges[1:], strict=False):
-            passage = passages.words[items[low]]
-            step = max(1, COMPARED_WORDS // len(passage))
-            for at in range(low, high, step):
-                text, start = texts[at : min(high, at + step)], starts[at : min(high, at + step)]
-                place = start[:, None] + np.arange(len(passage))
-                inside = (place >= words.first[text][:, None]) & (place < words.first[text + 1][:, None])
-                equal = inside & (words.hashes[np.clip(place, 0, len(words.hashes) - 1)] == passage)
-                a, b, good = _best_stretches(equal, inside, min(least, len(passage)), similarity)
-                sums = np.cumsum(np.pad(equal, ((0, 0), (1, 0))), axis=1)
-                line = np.arange(len(text))
-                first = start - words.first[text]
-                item, length = np.full((2, len(text)), [[passages.ids[items[low]]], [len(passage)]])
-                rows.append(np.stack([text, item, first + a, first + b, sums[line, b] - sums[line, a], length])[:, good])
+        for lines in passages.lines(words):
+            rows += _compare(lines, words, passages, least, similarity)
         found = np.unique(np.concatenate(rows, axis=1), axis=1)
         if found.shape[1]:
             text, item, start, end, equal, length = found
