@@ -1,7 +1,8 @@
 """A training mix of sources by temperature, drawn as permutations of blocks.
 
 A source's weight is its share of all tokens raised to an exponent: 1 keeps
-the natural shares, 0 makes all sources equal.  The exponent is found by
+the natural shares, 0 makes all sources equal, and more than 1 favours the
+largest.  The exponent is found by
 narrowing an interval until the mix meets a target entropy or a limit on how
 often a source repeats.
 
@@ -23,11 +24,13 @@ from adlens.settings import checkpointed
 BLOCKS = 4096
 GRID = 32
 ROUNDS = 5
+HIGHEST_EXPONENT = 64.0
 
 
 def _exponent(sources: DataFrame, budget: int, repeats: float | None, entropy: float | None) -> float:
-    """The smallest exponent in 0 to 1 whose mix repeats no source more than allowed, or isn't above the entropy."""
-    low, high = 0.0, 1.0
+    """The smallest exponent whose mix repeats no source more than allowed, or isn't above the entropy."""
+    # No exponent repeats sources less than 1 does.
+    low, high = 0.0, 1.0 if repeats is not None else HIGHEST_EXPONENT
     for _ in range(ROUNDS):
         grid = [low + (high - low) * i / GRID for i in range(GRID + 1)]
         sums = []
@@ -40,10 +43,12 @@ def _exponent(sources: DataFrame, budget: int, repeats: float | None, entropy: f
         for i, a in enumerate(grid):
             total = row[f"sum{i}"]
             if repeats is not None:
-                fits.append(budget * row[f"most{i}"] / total <= repeats)
+                fits.append(budget * row[f"most{i}"] / total <= repeats + 1e-9)
             else:
-                fits.append(math.log(total) - a * row[f"log{i}"] / total <= entropy)
-        i = fits.index(True) if True in fits else GRID
+                fits.append(math.log(total) - a * row[f"log{i}"] / total <= entropy + 1e-9)
+        if True not in fits:
+            raise ValueError("no weights meet the target: it is below what the budget or equally large sources allow")
+        i = fits.index(True)
         if i == 0:
             return grid[0]
         low, high = grid[i - 1], grid[i]
@@ -67,8 +72,8 @@ def mix_sources(
 
     Give either ``repeats``, how often a source may be read on average, or
     ``entropy``, the most that the sources' weights may have, in nats.  The
-    exponent is the smallest one that keeps to it; if none from 0 to 1 does,
-    it is 1.  ``budget`` defaults to the number of words there are.
+    exponent is the smallest one that keeps to it; a target that no exponent
+    meets is an error.  ``budget`` defaults to the number of words there are.
 
     Returns ``doc_id``, ``source``, ``n_words``, ``weight`` (the source's),
     ``pass`` (from 0), ``place`` and the columns named in ``keep``.  ``place``
@@ -89,9 +94,10 @@ def mix_sources(
     )
     sizes = checkpointed(docs.groupBy("source", "block").agg(F.sum("n_words").alias("tokens")))
     sources = sizes.groupBy("source").agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
-    total = sources.agg(F.sum("tokens")).first()[0] or 0
-    budget = total if budget is None else budget
-    sources = checkpointed(sources.withColumn("share", F.col("tokens") / max(total, 1)))
+    total, largest = sources.agg(F.sum("tokens"), F.max("tokens")).first()
+    budget = (total or 0) if budget is None else budget
+    # Only the proportions of shares matter; the largest is 1.
+    sources = checkpointed(sources.withColumn("share", F.col("tokens") / (largest or 1)))
     exponent = _exponent(sources, budget, repeats, entropy) if total else 1.0
     scale = sources.agg(F.sum(F.pow("share", F.lit(exponent)))).first()[0] or 1.0
     plan = (
@@ -129,11 +135,12 @@ def mix_sources(
     )
 
     place = _place(F.col("block"), F.col("pass"))
+    within = F.col("key") / 2.0**64 + 0.5
     inside = (place < F.col("last_place")) | ((place == F.col("last_place")) & (F.col("key") <= F.col("last_key")))
     return (
         docs.join(plan, F.col("source").eqNullSafe(F.col("of")))
         .withColumn("pass", F.explode(F.sequence(F.lit(0), F.col("whole"))))
         .where((F.col("pass") < F.col("whole")) | F.coalesce(inside, F.lit(False)))
-        .withColumn("place", (F.col("pass") + place / BLOCKS) / F.greatest("passes", F.lit(1e-9)))
+        .withColumn("place", (F.col("pass") + (place + within) / BLOCKS) / F.greatest("passes", F.lit(1e-9)))
         .select("doc_id", "source", *keep, "n_words", "weight", F.col("pass").cast("int").alias("pass"), "place")
     )

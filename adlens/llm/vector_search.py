@@ -102,34 +102,14 @@ def _search(
         yield answers(ids, vectors)
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
-    """``(query_id, rank, vec_id, score)``: the ``k`` nearest other rows of every query row.
+_FOUND = "query_id long, vec_id long, score double"
 
-    ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` picks the query
-    rows.  ``score`` is the Euclidean distance in double precision, ties go to
-    the smaller ``vec_id``, and fewer candidates than ``k`` are all returned.
 
-    Rows without an id take no part, nor do vectors that are null, zero, hold a
-    null or a number that isn't finite, or differ in length from the pivots.
-    Repeated ids are separate candidates, but one query.  The pivots are
-    ``PIVOTS`` rows picked by a hash of their id; every row is indexed.
-    """
-    spark = vectors.sparkSession
-    rows = vectors.select(
-        F.col("vec_id").cast("long").alias("vec_id"),
-        F.col("embedding").cast("array<double>").alias("embedding"),
-        F.coalesce(is_query, F.lit(False)).alias("asked"),
-    ).where(F.col("vec_id").isNotNull() & _usable(F.col("embedding")))
-    schema = "query_id long, vec_id long, score double"
+def _answers(rows: DataFrame, k: int) -> Iterator[DataFrame]:
+    """Candidates for the queries among vectors of one length, a block of queries at a time."""
     picked = rows.dropDuplicates(["embedding"]).orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()
-    if not picked:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    width = len(picked[0].embedding)
-    pivots = _matrix([x.embedding for x in picked if len(x.embedding) == width])
-    rows = rows.where(F.size("embedding") == width)
     asked = rows.where("asked")
     blocks = -(-asked.count() // QUERY_BLOCK)
-    found = [spark.createDataFrame([], schema)]
     for i in range(blocks):
         block = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == i).dropDuplicates(["vec_id"]).collect()
         if block:
@@ -137,10 +117,34 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10) -> Dat
                 _search,
                 query_ids=np.array([x.vec_id for x in block], dtype=np.int64),
                 queries=_matrix([x.embedding for x in block]),
-                pivots=pivots,
+                pivots=_matrix([x.embedding for x in picked]),
                 k=k,
             )
-            found.append(rows.select("vec_id", "embedding").mapInArrow(search, schema))
+            yield rows.select("vec_id", "embedding").mapInArrow(search, _FOUND)
+
+
+def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
+    """``(query_id, rank, vec_id, score)``: the ``k`` nearest other rows of every query row.
+
+    ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` picks the query
+    rows.  ``score`` is the Euclidean distance in double precision, ties go to
+    the smaller ``vec_id``, and fewer candidates than ``k`` are all returned.
+
+    Rows without an id take no part, nor do vectors that are null, zero, or hold
+    a null or a number that isn't finite.  Vectors of another length than the
+    query's are no candidates; each length has an index of its own.  Repeated
+    ids are separate candidates, but one query.  An index's pivots are ``PIVOTS``
+    rows picked by a hash of their id; every row is indexed.
+    """
+    spark = vectors.sparkSession
+    rows = vectors.select(
+        F.col("vec_id").cast("long").alias("vec_id"),
+        F.col("embedding").cast("array<double>").alias("embedding"),
+        F.coalesce(is_query, F.lit(False)).alias("asked"),
+    ).where(F.col("vec_id").isNotNull() & _usable(F.col("embedding")))
+    found = [spark.createDataFrame([], _FOUND)]
+    for row in rows.where("asked").select(F.size("embedding").alias("width")).distinct().collect():
+        found += _answers(rows.where(F.size("embedding") == row.width), k)
     nearest = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (
         reduce(DataFrame.unionByName, found)
