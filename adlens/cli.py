@@ -20,13 +20,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.plans import geo, identity, ingest, reports, streams, tagging
+from adlens.plans import audience, geo, identity, ingest, reports, streams, tagging
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job of :mod:`adlens.plans` that runs from ``(spark, data_dir)`` alone."""
     found = {}
-    for module in (reports, ingest, geo, tagging, identity, streams):
+    for module in (reports, ingest, geo, tagging, identity, audience, streams):
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue
