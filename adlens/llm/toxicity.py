@@ -5,7 +5,9 @@ reporting verbs.  Small transducers pass the symbols of a clause on and mark
 what they find: an insult after a negation is *denied*, after a reporting verb
 *reported*, after a target *aimed*.  Their composition is one transducer, whose
 output tells which kind of match a clause holds.  A document is scored by its
-matched clauses, with weights learned from labelled documents.
+matched clauses.  The weights of offences and marks are learned from labelled
+documents within bounds: an aimed offence always counts for more than a bare
+one, and a denied or reported one for less.
 
 The lexicon starts from fixed words and learns more, as whole words or word
 beginnings, from documents labelled as toxic.
@@ -96,6 +98,33 @@ GRAMMAR = compose(
 MATCHES = sorted({out for _, out in GRAMMAR.steps.values() if out.split()[0] in OFFENCES})
 
 
+class Part(NamedTuple):
+    """What an offence or mark adds to a match: its weight without labels, and the bounds of a learned one."""
+
+    weight: float
+    least: float
+    most: float
+
+
+PARTS = {
+    "insult": Part(3.0, 1.0, np.inf),
+    "threat": Part(3.0, 1.0, np.inf),
+    "aimed": Part(1.0, 0.5, np.inf),
+    "denied": Part(-2.0, -np.inf, -0.5),
+    "reported": Part(-2.0, -np.inf, -0.5),
+}
+CONSTANT = Part(-2.0, -np.inf, np.inf)
+
+
+def match_parts(match: str) -> list[str]:
+    """The parts that weigh in a match; whom a denied or reported offence is aimed at doesn't matter."""
+    parts = match.split()
+    return parts if not {"denied", "reported"} & set(parts) else [x for x in parts if x != "aimed"]
+
+
+HAS_PART = np.array([[part in match_parts(match) for part in PARTS] for match in MATCHES], dtype=float)
+
+
 class Lexicon(NamedTuple):
     """Hashes of words and word beginnings, sorted, and the symbol of each."""
 
@@ -212,20 +241,31 @@ def _matched(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa
         )
 
 
+def match_features(counts: np.ndarray) -> np.ndarray:
+    """For each text and part, the logarithms of the counts of matches that have the part, summed; then a one."""
+    return np.concatenate([np.log1p(counts) @ HAS_PART, np.ones((len(counts), 1))], axis=1)
+
+
 def fit_weights(counts: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Logistic regression on the logarithms of match counts; the last weight is the constant."""
-    x = np.concatenate([np.log1p(counts), np.ones((len(counts), 1))], axis=1)
-    weights = np.zeros(x.shape[1])
-    for _ in range(30):
+    """Logistic regression on the match features, with each weight kept within its bounds."""
+    x = match_features(counts)
+    weights, least, most = np.array([*PARTS.values(), CONSTANT]).T
+    prior = weights
+    for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (labels - p) - 0.1 * weights
-        weights += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(weights)), slope)
+        slope = x.T @ (labels - p) - 0.1 * (weights - prior)
+        # Weights that a step would push over their bound stay there; the others move.
+        free = ~((weights <= least) & (slope < 0) | (weights >= most) & (slope > 0))
+        bend = (x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(weights))
+        step = np.zeros(len(weights))
+        step[free] = np.linalg.solve(bend[np.ix_(free, free)], slope[free])
+        weights = np.clip(weights + np.clip(step, -2, 2), least, most)
     return weights
 
 
 def _scored(batches: Iterator[pa.RecordBatch], lexicon: Lexicon, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "_text"):
-        total = np.log1p(clause_matches(batch.column("_text"), lexicon)) @ weights[:-1] + weights[-1]
+        total = match_features(clause_matches(batch.column("_text"), lexicon)) @ weights
         yield with_score(batch, 1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
@@ -236,14 +276,14 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, learn_from: Column, keep
     ``doc_id`` that picks the rows to learn from, ``SAMPLE_ROWS`` at most.
     Whole texts are scored, from their words alone.  Null and empty texts have
     no matches and a low score.  Without labels of both kinds, the fixed
-    lexicon and even weights serve.  Repeated rows are scored each, and other
+    lexicon and weights serve.  Repeated rows are scored each, and other
     columns are left out.
     """
     sample = labelled_sample(docs, labels, "toxic", learn_from, SAMPLE_ROWS)
     lexicon = Lexicon.of(learn_words(sample))
     rows = sample.mapInArrow(partial(_matched, lexicon=lexicon), "label int, counts array<double>").toArrow()
     known = rows.column("label").to_numpy()
-    weights = np.append(np.full(len(MATCHES), 3.0), -2.0)
+    weights = np.array([part.weight for part in (*PARTS.values(), CONSTANT)])
     if len(np.unique(known)) == 2:
         counts = rows.column("counts").combine_chunks().flatten().to_numpy().reshape(-1, len(MATCHES))
         weights = fit_weights(counts, known)
