@@ -1,14 +1,16 @@
 """A class-based bigram language model (Brown et al., 1992) over word counts of any size.
 
 The probability of a word is that of its class after the class before it,
-times that of the word within its class.  Exchange clustering assigns the
+times that of the word within its class.  Exchange clustering finds the
 classes: it moves one item after another to the class that makes the training
 text likeliest.  The items are the most frequent words and groups of other
-words with the same first and last byte, so every word has a class, and the
-table of item pairs has a fixed size.
+words with the same first and last byte, so the table of item pairs has a
+fixed size.  Rounds over the whole vocabulary then give every word the class
+that fits best with the classes before and after it.
 
-Word counts stay a distributed table.  Scoring looks the frequent words up in
-a bounded list; only the others are joined with the table.
+Words, their counts and classes stay a distributed table.  Tasks look the
+frequent words up in a bounded list; only the others are joined with the table.
+As context, those others have the class of their group.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ WORD_ITEMS = 383
 GROUP_ITEMS = 128
 ITEMS = 1 + WORD_ITEMS + GROUP_ITEMS
 CLASSES = 24
+ROUNDS = 2
 LISTED_WORDS = 1 << 18
 HELD_WORDS = 1 << 22
 
@@ -66,26 +69,26 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Listed(NamedTuple):
-    """The frequent words, sorted by hash, with their counts and items."""
+    """The frequent words, sorted by hash, with their counts, and the classes that words have as context."""
 
     hashes: np.ndarray
     counts: np.ndarray
-    items: np.ndarray
+    classes: np.ndarray
+    group_classes: np.ndarray
 
-    def items_of(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's item and place in the list, or -1."""
+    def look_up(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's class as context, and its place in the list or -1."""
         at = np.minimum(np.searchsorted(self.hashes, tokens.hashes), len(self.hashes) - 1)
         listed = self.hashes[at] == tokens.hashes
-        items = np.where(listed, self.items[at], -1)
-        return np.where(items >= 0, items, 1 + WORD_ITEMS + tokens.groups), np.where(listed, at, -1)
+        return np.where(listed, self.classes[at], self.group_classes[tokens.groups]), np.where(listed, at, -1)
 
 
-def _pairs(batches: Iterator[pa.RecordBatch], listed: Listed) -> Iterator[pa.RecordBatch]:
+def _pairs(batches: Iterator[pa.RecordBatch], items: Listed) -> Iterator[pa.RecordBatch]:
     """How often an item follows another; a text's first word follows an end."""
     table = np.zeros(ITEMS * ITEMS, dtype=np.int64)
     for batch in slices(batches):
-        items, _ = listed.items_of(Tokens(batch.column("text")))
-        table += np.bincount(np.concatenate([[0], items[:-1]]) * ITEMS + items, minlength=len(table))
+        found, _ = items.look_up(Tokens(batch.column("text")))
+        table += np.bincount(np.concatenate([[0], found[:-1]]) * ITEMS + found, minlength=len(table))
     used = np.flatnonzero(table)
     yield pa.record_batch([used, table[used]], names=["pair", "n"])
 
@@ -127,48 +130,127 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, rounds: int = 8) -> np.n
     return label
 
 
+def _contexts(batches: Iterator[pa.RecordBatch], listed: Listed) -> Iterator[pa.RecordBatch]:
+    """How often each word follows a class, and how often it precedes one (numbered from ``CLASSES``)."""
+
+    def counts(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        hashes, context = (np.concatenate(x) for x in zip(*held, strict=True))
+        words, at = np.unique(hashes, return_inverse=True)
+        found, n = np.unique(at * (2 * CLASSES) + context, return_counts=True)
+        word, context = words[found // (2 * CLASSES)].view(np.int64), found % (2 * CLASSES)
+        return pa.record_batch([word, context.astype(np.int32), n], names=["word", "context", "n"])
+
+    end = listed.classes[np.searchsorted(listed.hashes, END)]
+    held, size = [], 0
+    for batch in slices(batches):
+        tokens = Tokens(batch.column("text"))
+        classes, _ = listed.look_up(tokens)
+        inner = np.flatnonzero(tokens.hashes != END)
+        held.append((tokens.hashes, np.concatenate([[end], classes[:-1]])))
+        held.append((tokens.hashes[inner], CLASSES + classes[inner + 1]))
+        size += len(tokens.hashes)
+        if size >= HELD_WORDS:
+            yield counts(held)
+            held, size = [], 0
+    if size:
+        yield counts(held)
+
+
+def _assigned(batches: Iterator[pa.RecordBatch], fit: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The class that fits each word's contexts best, from rows sorted by word.
+
+    Rows without a word follow: how often words of a class come after a class.
+    """
+    steps = np.zeros((CLASSES, CLASSES), dtype=np.int64)
+    names = ["word", "class", "before", "n"]
+
+    def contexts(at: np.ndarray, rows: np.ndarray, words: int) -> np.ndarray:
+        seen = np.bincount(at * (2 * CLASSES) + rows[1], rows[2], minlength=words * 2 * CLASSES)
+        return seen.astype(np.int64).reshape(words, 2 * CLASSES)
+
+    def assign(rows: np.ndarray) -> pa.RecordBatch:
+        words, at = np.unique(rows[0], return_inverse=True)
+        seen = contexts(at, rows, len(words))
+        label = (seen @ fit).argmax(axis=1)
+        np.add.at(steps, label, seen[:, :CLASSES])
+        n = seen[:, :CLASSES].sum(axis=1)
+        return pa.record_batch([pa.array(words), pa.array(label, pa.int32()), pa.nulls(len(words), pa.int32()), pa.array(n)], names=names)
+
+    held = np.zeros((3, 0), dtype=np.int64)
+    for batch in batches:
+        if batch.num_rows:
+            rows = np.concatenate([held, [column.to_numpy().astype(np.int64) for column in batch.columns]], axis=1)
+            # The last word may go on in the next batch; its rows are summed up, however many there are.
+            last = rows[0] == rows[0, -1]
+            seen = contexts(np.zeros(int(last.sum()), dtype=np.int64), rows[:, last], 1)[0]
+            held = np.stack([np.full(2 * CLASSES, rows[0, -1]), np.arange(2 * CLASSES), seen])
+            if not last.all():
+                yield assign(rows[:, ~last])
+    if held.size:
+        yield assign(held)
+    label, before = np.nonzero(steps)
+    columns = [pa.nulls(len(label), pa.int64()), *(pa.array(x, pa.int32()) for x in (label, before)), pa.array(steps[label, before])]
+    yield pa.record_batch(columns, names=names)
+
+
+def context_fit(steps: np.ndarray) -> np.ndarray:
+    """How likely each context (rows) is for a word of each class (columns), for a table of class pairs.
+
+    The contexts of small classes are smoothed towards those of all words, so
+    an empty class suits no word better than the class it belongs to.
+    """
+
+    def fit(pairs: np.ndarray) -> np.ndarray:
+        usual = (pairs.sum(axis=1, keepdims=True) + 0.5) / (pairs.sum() + 0.5 * CLASSES)
+        return np.log((pairs + CLASSES * usual) / (pairs.sum(axis=0) + CLASSES))
+
+    return np.concatenate([fit(steps), fit(steps.T)])
+
+
+def word_factors(steps: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Logarithms of what a word's count plus a half is multiplied by, for each class of the word and class before it.
+
+    ``steps`` counts class pairs and ``words`` the words of each class.  The
+    last row is for unknown words, for which every class keeps half a count.
+    With them, the probabilities of all words after a class add up to 1.
+    """
+    after = (steps + 0.5) / (steps.sum(axis=1, keepdims=True) + 0.5 * CLASSES)
+    factors = after / (steps.sum(axis=0) + 0.5 * (words + 1))
+    return np.log10(np.concatenate([factors.T, factors.sum(axis=1)[None]]))
+
+
 class Model(NamedTuple):
-    """Classes of the items, with logarithms of class transitions and of the emissions' denominators."""
+    """The listed words, their own classes and the factors of all words."""
 
     listed: Listed
     classes: np.ndarray
-    transitions: np.ndarray
-    sizes: np.ndarray
+    factors: np.ndarray
 
 
 def _scored(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
     """A row with the sums of each text, and one for each of its words that isn't listed."""
-    logs = np.log10(model.listed.counts + 0.5)
+    listed = model.listed
+    logs = np.log10(listed.counts + 0.5)
+    end = listed.classes[np.searchsorted(listed.hashes, END)]
     for batch in slices(batches):
         tokens = Tokens(batch.column("text"))
-        items, at = model.listed.items_of(tokens)
-        classes = model.classes[items]
-        before = np.concatenate([model.classes[:1], classes[:-1]])
-        likely = model.transitions[before, classes] - model.sizes[classes]
+        context, at = listed.look_up(tokens)
+        before = np.concatenate([[end], context[:-1]])
+        word = np.where(at >= 0, logs[at], 0.0)
+        likely = np.where(at >= 0, word + model.factors[model.classes[at], before], 0.0)
         first = tokens.first[:-1]
-        sums = [np.add.reduceat(x, first) for x in (at >= 0, np.where(at >= 0, logs[at], 0.0), likely)]
-        row, doc_id = (batch.column(name).to_numpy(zero_copy_only=False) for name in ("row", "doc_id"))
+        known = (at >= 0) & (listed.counts[at] > 0)
+        sums = [np.add.reduceat(x, first) for x in (known.astype(np.int64), word, likely)]
+        row, doc_id = batch.column("row"), batch.column("doc_id")
+        names = ["row", "doc_id", "word", "before", "n", "known", "words", "classes"]
+        # A text's own row joins with nothing; its key spreads such rows over the tasks.
+        none = pa.nulls(len(row), pa.int32())
+        yield pa.record_batch([row, doc_id, row, none, np.diff(tokens.first), *sums], names=names)
         other = np.flatnonzero(at < 0)
-        text = np.searchsorted(tokens.first, other, side="right") - 1
-        names = ["row", "doc_id", "word", "joined", "n", "known", "words", "classes"]
-        yield pa.record_batch(
-            [row, batch.column("doc_id"), row, np.zeros(len(row), bool), np.diff(tokens.first), sums[0].astype(np.int64), *sums[1:]],
-            names=names,
-        )
-        none = np.zeros(len(other))
-        yield pa.record_batch(
-            [
-                row[text],
-                batch.column("doc_id").take(pa.array(text)),
-                tokens.hashes[other].view(np.int64),
-                np.ones(len(other), bool),
-                none.astype(np.int64),
-                none.astype(np.int64),
-                none,
-                none,
-            ],
-            names=names,
-        )
+        text = pa.array(np.searchsorted(tokens.first, other, side="right") - 1)
+        zero, nothing = np.zeros(len(other), dtype=np.int64), np.zeros(len(other))
+        columns = row.take(text), doc_id.take(text), tokens.hashes[other].view(np.int64), before[other].astype(np.int32)
+        yield pa.record_batch([*columns, zero, zero, nothing, nothing], names=names)
 
 
 def class_model_scores(docs: DataFrame, learn_from: Column) -> DataFrame:
@@ -201,46 +283,65 @@ def class_model_scores(docs: DataFrame, learn_from: Column) -> DataFrame:
             break
         least = bucket.step
     is_listed = (step >= least) | (F.col("word") == int(END))
-    rows = counts.where(is_listed).select("word", "n").toArrow()
-    hashes, n = rows.column("word").to_numpy().view(np.uint64), rows.column("n").to_numpy()
+    rows = counts.where(is_listed).select("word", "of", "n").toArrow()
     if not rows.num_rows:
-        hashes, n = np.array([END]), np.zeros(1, dtype=np.int64)
-    items = np.full(len(hashes), -1)
+        rows = pa.table({"word": END[None].view(np.int64), "of": [0], "n": [0]})
+    hashes, of, n = (rows.column(name).to_numpy() for name in ("word", "of", "n"))
+    hashes = hashes.view(np.uint64)
+    order = np.argsort(hashes)
+    hashes, of, n = hashes[order], of[order], n[order]
+    groups = 1 + WORD_ITEMS + np.arange(GROUP_ITEMS)
+    items = groups[of]
     frequent = [i for i in np.lexsort((hashes, -n)) if hashes[i] != END][:WORD_ITEMS]
     items[frequent] = np.arange(1, len(frequent) + 1)
     items[hashes == END] = 0
-    order = np.argsort(hashes)
-    listed = Listed(hashes[order], n[order], items[order])
 
-    found = training.mapInArrow(partial(_pairs, listed=listed), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    found = training.mapInArrow(partial(_pairs, items=Listed(hashes, n, items, groups)), "pair long, n long")
+    found = found.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     pairs = np.zeros(ITEMS * ITEMS)
     pairs[found.column("pair").to_numpy()] = found.column("n").to_numpy()
     pairs = pairs.reshape(ITEMS, ITEMS)
-    classes = exchange(pairs)
-
-    member = np.eye(CLASSES)[classes]
-    steps = member.T @ pairs @ member
-    words = np.zeros(ITEMS)
-    words[listed.items[listed.items >= 0]] = 1
-    for group in counts.groupBy("of").count().collect():
-        words[1 + WORD_ITEMS + group.of] += group["count"]
-    sizes = np.log10(steps.sum(axis=0) + 0.5 * (words @ member + 1))
-    transitions = np.log10((steps + 0.5) / (steps.sum(axis=1, keepdims=True) + 0.5 * CLASSES))
-    model = Model(listed, classes, transitions, sizes)
-
-    schema = "row long, doc_id long, word long, joined boolean, n long, known long, words double, classes double"
+    item_classes = exchange(pairs)
+    member = np.eye(CLASSES)[item_classes]
+    steps, classes = member.T @ pairs @ member, item_classes[items]
+
+    for _ in range(ROUNDS):
+        listed = Listed(hashes, n, classes, item_classes[groups])
+        words = checkpointed(
+            training.mapInArrow(partial(_contexts, listed=listed), "word long, context int, n long")
+            .repartition("word")
+            .sortWithinPartitions("word")
+            .mapInArrow(partial(_assigned, fit=context_fit(steps)), "word long, class int, before int, n long")
+        )
+        steps, sizes = np.zeros((CLASSES, CLASSES)), np.zeros(CLASSES)
+        for x in words.groupBy("class", "before").agg(F.sum("n").alias("n"), F.count("word").alias("words")).collect():
+            if x.before is None:
+                sizes[x["class"]] = x.words
+            else:
+                steps[x.before, x["class"]] = x.n
+        rows = words.where(F.col("word").isNotNull() & is_listed).select("word", "class").toArrow()
+        classes = classes.copy()
+        classes[np.searchsorted(hashes, rows.column("word").to_numpy().view(np.uint64))] = rows.column("class").to_numpy()
+    factors = word_factors(steps, sizes)
+    model = Model(listed, classes, factors)
+
+    schema = "row long, doc_id long, word long, before int, n long, known long, words double, classes double"
     parts = docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(partial(_scored, model=model), schema)
-    others = counts.where(~is_listed).select("word", F.lit(True).alias("joined"), F.col("n").alias("count"))
-    count = F.coalesce("count", F.lit(0))
+    parts = parts.withColumn("joined", F.col("before").isNotNull())
+    others = words.where(F.col("word").isNotNull() & ~is_listed).select(
+        "word", F.lit(True).alias("joined"), F.col("n").alias("count"), "class"
+    )
+    count = F.log10(F.coalesce("count", F.lit(0)) + 0.5)
+    factor = F.lit(factors.ravel().tolist())[F.coalesce("class", F.lit(CLASSES)) * CLASSES + F.col("before")]
     return (
         parts.join(others, ["word", "joined"], "left")
         .groupBy("row")
         .agg(
             F.first("doc_id").alias("doc_id"),
             F.sum("n").alias("n_tokens"),
-            F.sum(F.col("known") + (count > 0).cast("long")).alias("n_known"),
-            F.sum(F.col("words") + F.when(F.col("joined"), F.log10(count + 0.5)).otherwise(0.0)).alias("words"),
-            F.sum("classes").alias("classes"),
+            F.sum(F.col("known") + F.col("count").isNotNull().cast("long")).alias("n_known"),
+            F.sum(F.col("words") + F.when(F.col("joined"), count).otherwise(0.0)).alias("words"),
+            F.sum(F.col("classes") + F.when(F.col("joined"), count + factor).otherwise(0.0)).alias("score"),
         )
         .select(
             "doc_id",
@@ -248,6 +349,6 @@ def class_model_scores(docs: DataFrame, learn_from: Column) -> DataFrame:
             "n_known",
             F.lit(total).cast("long").alias("train_tokens"),
             (F.col("words") - F.col("n_tokens") * float(np.log10(total + 0.5 * (distinct + 1)))).alias("base_score"),
-            (F.col("words") + F.col("classes")).alias("score"),
+            "score",
         )
     )
