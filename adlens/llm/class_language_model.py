@@ -134,9 +134,17 @@ def _contexts(batches: Iterator[pa.RecordBatch], listed: Listed) -> Iterator[pa.
     """How often each word follows a class, and how often it precedes one (numbered from ``CLASSES``)."""
 
     def counts(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        hashes, context = (np.concatenate(x) for x in zip(*held, strict=True))
+        hashes, classes = (np.concatenate(x) for x in zip(*held, strict=True))
         words, at = np.unique(hashes, return_inverse=True)
-        found, n = np.unique(at * (2 * CLASSES) + context, return_counts=True)
+        at *= 2 * CLASSES
+        # The end of a text comes before nothing.
+        inner = np.flatnonzero(hashes[:-1] != END)
+        pairs = np.concatenate([at, at[inner]])
+        pairs[1 : len(at)] += classes[:-1]
+        pairs[0] += end
+        pairs[len(at) :] += CLASSES + classes[inner + 1].astype(np.int64)
+        del hashes, classes, at, inner
+        found, n = np.unique(pairs, return_counts=True)
         word, context = words[found // (2 * CLASSES)].view(np.int64), found % (2 * CLASSES)
         return pa.record_batch([word, context.astype(np.int32), n], names=["word", "context", "n"])
 
@@ -144,10 +152,7 @@ def _contexts(batches: Iterator[pa.RecordBatch], listed: Listed) -> Iterator[pa.
     held, size = [], 0
     for batch in slices(batches):
         tokens = Tokens(batch.column("text"))
-        classes, _ = listed.look_up(tokens)
-        inner = np.flatnonzero(tokens.hashes != END)
-        held.append((tokens.hashes, np.concatenate([[end], classes[:-1]])))
-        held.append((tokens.hashes[inner], CLASSES + classes[inner + 1]))
+        held.append((tokens.hashes, listed.look_up(tokens)[0].astype(np.uint8)))
         size += len(tokens.hashes)
         if size >= HELD_WORDS:
             yield counts(held)
