@@ -18,6 +18,8 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from datetime import UTC, datetime
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -51,7 +53,7 @@ def _members(record: bytes) -> Iterator[bytes]:
         yield packer.compress(record[at : at + MEMBER_BYTES]) + packer.flush()
 
 
-def _written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _written(batches: Iterator[pa.RecordBatch], date: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
         for page in batch.to_pylist():
@@ -60,6 +62,7 @@ def _written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             headers = {
                 "WARC-Type": "revisit" if again else "response",
                 "WARC-Record-ID": _ID.format(page["page_id"]),
+                "WARC-Date": date,
                 "WARC-Target-URI": page["url"] and re.sub(r"\s+", "%20", page["url"]),
                 "WARC-Profile": _PROFILE if again else None,
                 "WARC-Refers-To": _ID.format(page["first_id"]) if again else None,
@@ -77,8 +80,9 @@ def write_archives(pages: DataFrame, path: str) -> None:
     payload.  Of pages with equal payloads, the one with the smallest id is
     stored as a response and the others as revisits of it.  Pages that repeat
     that smallest id are responses too.  Pages without an id can't be referred
-    to and are left out.
+    to and are left out.  All records carry the time of this call as their date.
     """
+    date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = pages.where("page_id is not null").select(
         F.col("page_id").cast("long").alias("page_id"),
         F.col("url").cast("string").alias("url"),
@@ -89,7 +93,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
         pages.withColumn("digest", F.sha1("payload"))
         .join(first, "digest")
         .select("page_id", "first_id", "url", "payload")
-        .mapInArrow(_written, "member binary")
+        .mapInArrow(partial(_written, date=date), "member binary")
         .select(F.col("member").cast("string"))
         .write.option("lineSep", "\0")
         .option("maxRecordsPerFile", PAGES_PER_FILE)
