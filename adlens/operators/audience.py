@@ -123,21 +123,52 @@ def audiences(log: DataFrame, components: DataFrame) -> DataFrame:
     return with_user(clicks, components).distinct()
 
 
+# About so many pairs of a user's tag and advertiser are counted in one task.
+PAIRS_PER_TASK = 1 << 19
+
+
 def audience_tag_affinity(profiles: DataFrame, audience: DataFrame) -> DataFrame:
     """How much more often an advertiser's audience has a tag than all users do, 100 meaning equally often.
 
     ``profiles`` has one row per ``user`` and ``tag``, and every user has some
     tag.  Returns ``(advertisersid, tag, audience_users, all_users, affinity)``
     for the tags that an audience has.
+
+    A user with many tags who clicks for many advertisers has very many pairs
+    of them.  So tags are dealt out in groups, and a user's tags of one group
+    travel in one row with the user's advertisers; they are paired where they
+    are counted.
     """
-    everyone = profiles.select("user").distinct().count()
-    size = audience.groupBy("advertisersid").agg(F.count("*").alias("size"))
-    all_users = profiles.groupBy("tag").agg(F.count("*").alias("all_users"))
-    tagged = profiles.join(audience, "user").groupBy("advertisersid", "tag").agg(F.count("*").alias("audience_users"))
+    clicks = audience.groupBy("user").agg(F.count("*").alias("advertisers"))
+    users = profiles.groupBy("user").agg(F.count("*").alias("tags")).join(clicks, "user", "left")
+    pairs = F.sum(F.col("tags") * F.coalesce("advertisers", F.lit(0)))
+    everyone, pairs = users.agg(F.count("*"), F.coalesce(pairs, F.lit(0))).first()
+    groups = pairs // PAIRS_PER_TASK + 1
+    group = F.pmod(F.xxhash64("tag"), F.lit(groups)).alias("group")
+
+    sizes = audience.groupBy("advertisersid").agg(F.count("*").alias("size"))
+    lists = audience.join(sizes, "advertisersid").groupBy("user").agg(
+        F.collect_list(F.struct("advertisersid", "size")).alias("advertisers")
+    )
+    inside = profiles.join(audience.select("user"), "user", "left_semi").groupBy("user", group)
+    inside = inside.agg(F.collect_list("tag").alias("tags")).join(lists, "user").select("group", "tags", "advertisers")
+    # All users of a tag come along as the size of an audience without advertiser.
+    nobody = F.struct(F.lit(None).cast(audience.schema["advertisersid"].dataType).alias("advertisersid"), F.col("users").alias("size"))
+    overall = profiles.groupBy("tag").agg(F.count("*").alias("users"))
+    overall = overall.select(group, F.array("tag").alias("tags"), F.array(nobody).alias("advertisers"))
+    counted = (
+        inside.unionByName(overall)
+        .repartition(groups, "group")
+        .select("group", F.explode("tags").alias("tag"), "advertisers")
+        .select("group", "tag", F.inline("advertisers"))
+        .groupBy("group", "tag", "advertisersid", "size")
+        .agg(F.count("*").alias("audience_users"))
+    )
+    all_users = F.max(F.when(F.col("advertisersid").isNull(), F.col("size"))).over(Window.partitionBy("group", "tag"))
     share = F.col("audience_users") / F.col("size")
     return (
-        tagged.join(size, "advertisersid")
-        .join(all_users, "tag")
+        counted.withColumn("all_users", all_users)
+        .where("advertisersid is not null")
         .select(
             "advertisersid",
             "tag",

@@ -35,15 +35,16 @@ def click_attribution(spark: SparkSession, data_dir: str, window: int = 86_400)
 def _profiles(spark: SparkSession, data_dir: str, components: DataFrame) -> DataFrame:
     """Each user's tag counts, without ids as tags."""
     counts = profiles.unified_profiles(*inputs.tag_inputs(spark, data_dir), components, with_ids=False)
-    return checkpointed(counts.withColumnRenamed("user_key", "user"))
+    return counts.withColumnRenamed("user_key", "user")
 
 
 def audience_tag_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tags that are over-represented among the users who click an advertiser's ads."""
     log = inputs.log(spark, data_dir)
-    components = checkpointed(resolve_identities(log))
-    clicked = audience.audiences(log, components)
-    return audience.audience_tag_affinity(_profiles(spark, data_dir, components).select("user", "tag"), clicked)
+    components = checkpointed(resolve_identities(log, numbered=True))
+    clicked = checkpointed(audience.audiences(log, components))
+    tags = checkpointed(_profiles(spark, data_dir, components).select("user", "tag"))
+    return audience.audience_tag_affinity(tags, clicked)
 
 
 def lookalike_users(spark: SparkSession, data_dir: str, advertiser: int = 1) -> DataFrame:
@@ -51,7 +52,7 @@ def lookalike_users(spark: SparkSession, data_dir: str, advertiser: int = 1) ->
     log = inputs.log(spark, data_dir)
     components = checkpointed(resolve_identities(log))
     clicked = audience.audiences(log, components).where(F.col("advertisersid") == advertiser).select("user")
-    return audience.lookalike_users(_profiles(spark, data_dir, components), checkpointed(clicked))
+    return audience.lookalike_users(checkpointed(_profiles(spark, data_dir, components)), checkpointed(clicked))
 
 
 # DuckDB statements of what each job returns (input tables registered as views); the tests run them as specifications.

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 
 import pandas as pd
 import pytest
@@ -16,7 +17,8 @@ from adlens.operators import audience
 from adlens.operators.identity import resolve_identities
 from adlens.operators.profiles import format_profiles, parse_profiles, profile_history, unified_profiles, user_profiles
 from adlens.operators.tags import pandas_tagger, row_tags
-from log_tables import made_up_log
+from log_tables import made_up_log, rows_equal
+from test_plans import plan_text
 
 SHOWN, CLICKED = {"requestmode": 2, "iseffective": 1}, {"requestmode": 3, "iseffective": 1}
 DAY = "2026-11-0{} 10:00:{:02d}"
@@ -110,6 +112,23 @@ def test_affinity_and_likeness_of_small_profiles(spark):
     assert audience.lookalike_users(profiles, clicked.select("user").limit(0)).count() == 0
 
 
+def test_affinity_counts_many_pairs_where_they_are_made(spark, monkeypatch):
+    monkeypatch.setattr(audience, "PAIRS_PER_TASK", 50)
+    tags = {user: {f"t{i}" for i in range(40) if (i + 1) % (user + 1) == 0} | {"all"} for user in range(9)}
+    clicked = {(user, advertiser) for user in range(9) for advertiser in range(-3, 12) if user == 0 or user * advertiser % 5 == 1}
+    profiles = spark.createDataFrame([(user, tag) for user in tags for tag in tags[user]], "user long, tag string")
+    found = audience.audience_tag_affinity(profiles, spark.createDataFrame(sorted(clicked), "user long, advertisersid int"))
+    # No shuffle moves a row for each tag and advertiser, of which user 0 alone has 41 * 15.
+    assert not re.search(r"hashpartitioning\([^)]*(tag#[^)]*advertisersid#|advertisersid#[^)]*tag#)", plan_text(found))
+    expected = []
+    for advertiser in {advertiser for _, advertiser in clicked}:
+        members = {user for user, clicked_for in clicked if clicked_for == advertiser}
+        for tag in set().union(*(tags[user] for user in members)):
+            inside, overall = sum(tag in tags[user] for user in members), sum(tag in tags[user] for user in tags)
+            expected.append((advertiser, tag, inside, overall, 100 * inside / len(members) / (overall / len(tags))))
+    assert rows_equal(found.collect(), expected) == (True, "")
+
+
 def test_linked_ids_share_one_profile(spark):
     log = made_up_log(spark, [{"idfa": "x", "mac": "a"}, {"idfa": "x", "mac": "a"}, {"imei": "1"}])
     found = unified_profiles(log, *_lookups(spark), resolve_identities(log)).where("tag in ('IDx', 'MCa', 'TM1')")

@@ -78,3 +78,13 @@ def test_string_components_use_smallest_string(spark):
     df = spark.createDataFrame(edges, "src string, dst string")
     got = {r.id: r.component for r in string_components(df).collect()}
     assert got == {"TM1": "IDx", "MCa": "IDx", "IDx": "IDx", "TMAa": "TMAa", "TMBB": "TMBB"}
+
+
+def test_numbered_components_are_the_same_sets(spark):
+    edges = spark.createDataFrame([("b", "a"), ("b", "c"), ("x", "x"), ("z", "y")], "src string, dst string")
+    numbers = {r.id: r.component for r in string_components(edges, numbered=True).collect()}
+    names = {r.id: r.component for r in string_components(edges).collect()}
+    assert all(isinstance(n, int) for n in numbers.values())
+    assert {(a, b) for a in names for b in names if names[a] == names[b]} == {
+        (a, b) for a in numbers for b in numbers if numbers[a] == numbers[b]
+    }
